@@ -37,7 +37,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The fully qualified URI Spark reports in ``_metadata.file_path`` for ``path``."""
     fs, p = _hadoop_path(spark, path)
-    return str(fs.makeQualified(p).toUri().toString()).rstrip("/")
+    return str(fs.makeQualified(p).toString()).rstrip("/")
+
+
+# Reader options for a feed tree: whole files, any depth, .txt in any case.
+TEXT_TREE_OPTIONS = {
+    "wholetext": "true",
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": "*.[tT][xX][tT]",
+    "ignoreCorruptFiles": "true",
+}
+
+
+def file_lines(files: DataFrame, prefix: str) -> DataFrame:
+    """``(path, line_no, line)`` from whole-file rows of the text source.
+
+    ``prefix`` (the root's URI plus ``/``) is cut from file paths. Works on
+    batch and streaming frames alike: it is a projection and an explode.
+    """
+    value = F.col("value")
+    parts = F.split(value, "\n", -1)
+    path = F.col("_metadata.file_path")
+    rel = F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+    lines = files.select(
+        rel.alias("path"),
+        F.posexplode(parts).alias("pos", "line"),
+        F.size(parts).alias("n_parts"),
+        F.endswith(value, F.lit("\n")).alias("ends_nl"),
+    )
+    # The piece after a final line break is not a line.
+    last = F.col("pos") == F.col("n_parts") - 1
+    kept = lines.where(~(last & (F.col("ends_nl") | (F.col("line") == ""))))
+    return kept.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -51,26 +82,12 @@ def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
     """
     if not path_exists(spark, root):
         raise FileNotFoundError(f"log root does not exist: {root}")
-    prefix = qualified_uri(spark, root) + "/"
     raw = (
         spark.read.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.[tT][xX][tT]")
-        .option("ignoreCorruptFiles", "true")
+        .options(**TEXT_TREE_OPTIONS)
         .load(root)
-        .select(F.col("_metadata.file_path").alias("file_path"), "value")
-    )
-    lines = raw.select(
-        F.when(F.startswith("file_path", F.lit(prefix)), F.substring("file_path", len(prefix) + 1, 1 << 30))
-        .otherwise(F.col("file_path"))
-        .alias("path"),
-        F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"),
-        F.size(F.split("value", "\n", -1)).alias("n_parts"),
-        F.endswith("value", F.lit("\n")).alias("ends_nl"),
     )
-    out = lines.where(~((F.col("pos") == F.col("n_parts") - 1) & (F.col("ends_nl") | (F.col("line") == ""))))
-    out = out.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    out = file_lines(raw, qualified_uri(spark, root) + "/")
     _require_rows(out, f"no .txt file below {root}")
     return out
 
@@ -126,7 +143,12 @@ def listed_files(spark: SparkSession, root: str) -> DataFrame:
 
 def unreadable_files(spark: SparkSession, root: str) -> DataFrame:
     """Files of the listing that the text reader skipped as unreadable."""
-    read = read_log_tree(spark, root).select("path").distinct()
+    raw = spark.read.format("text").options(**TEXT_TREE_OPTIONS).load(root)
+    prefix = qualified_uri(spark, root) + "/"
+    path = F.col("_metadata.file_path")
+    read = raw.select(
+        F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path).alias("path")
+    ).distinct()
     return listed_files(spark, root).select("path").join(read, "path", "left_anti")
 
 
