@@ -38,8 +38,12 @@ def strip(c) -> Column:
 
 
 def clean_line(c) -> Column:
-    """Remove stray characters, strip outer white space, then drop every double quote."""
-    no_stray = _col(c)
+    """Remove stray characters, strip outer white space, then drop every double quote.
+
+    Invalid UTF-8 byte sequences first become U+FFFD, which is then removed
+    like the other stray characters.
+    """
+    no_stray = F.make_valid_utf8(_col(c))
     for ch in STRAY_CHARS:
         no_stray = F.replace(no_stray, F.lit(ch), F.lit(""))
     return F.replace(strip(no_stray), F.lit('"'), F.lit(""))

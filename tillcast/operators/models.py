@@ -319,7 +319,8 @@ def _read_trees(spark: SparkSession, tree_paths: list[str], leaf_values) -> list
     ).toPandas()
     trees = []
     for i, p in enumerate(tree_paths):
-        part = frame[frame["_file"].str.contains(f"/tree_{i:05d}/", regex=False)]
+        tail = "/" + "/".join(p.rstrip("/").split("/")[-2:]) + "/data/"
+        part = frame[frame["_file"].str.contains(tail, regex=False)]
         vals = leaf_values[i]
         if vals is not None:
             leaf_count = int((part["leftChild"] < 0).sum())
