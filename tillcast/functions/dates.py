@@ -33,6 +33,11 @@ class DateFormat:
     has_time: bool = False
 
     def parse(self, s: Column) -> Column:
+        """The date of ``s`` when it has this layout, else null."""
+        return F.when(s.rlike(self.regex), self.parse_matched(s))
+
+    def parse_matched(self, s: Column) -> Column:
+        """The date of text already known to match :attr:`regex`."""
         text = s
         if self.extract:
             text = F.concat_ws(self.joiner, *[F.regexp_extract(s, self.regex, g) for g in self.extract])
@@ -40,7 +45,7 @@ class DateFormat:
             parsed = F.to_date(F.try_to_timestamp(text, F.lit(self.pattern)))
         else:
             parsed = F.try_to_date(text, self.pattern)
-        return F.when(s.rlike(self.regex), parsed)
+        return parsed
 
 
 DAY_FIRST = DateFormat("day_first", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "d/M/yyyy")
@@ -58,9 +63,16 @@ MONTH_FIRST = DateFormat("month_first", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/
 LENIENT_FORMATS = (ISO_DATE, ISO_DATETIME, MONTH_FIRST)
 
 
+RANGE_DAYS = (MAX_DATE - MIN_DATE).days
+
+
 def in_range(d: Column) -> Column:
-    """Null for dates outside the supported range."""
-    return F.when(d.between(F.lit(MIN_DATE), F.lit(MAX_DATE)), d)
+    """Null for dates outside the supported range.
+
+    Written with a single reference to ``d``, so the parse behind it runs once.
+    """
+    offset = F.datediff(d, F.lit(MIN_DATE))
+    return F.when(F.abs(offset * 2 - RANGE_DAYS) <= RANGE_DAYS, F.date_add(F.lit(MIN_DATE), offset))
 
 
 def parse_date_strict(c) -> Column:
@@ -78,9 +90,15 @@ def parse_date_strict(c) -> Column:
     return F.when(ok, iso.try_cast("date"))
 
 
-def parse_date_lenient(c, formats=LENIENT_FORMATS) -> Column:
-    """Outer white space removed, then the first format that matches the whole text."""
-    s = strip(F.col(c) if isinstance(c, str) else c)
+def parse_date_lenient(c, formats=LENIENT_FORMATS, stripped: bool = False) -> Column:
+    """Outer white space removed, then the first format that matches the whole text.
+
+    With ``stripped`` the input is taken as already stripped (pass a column
+    computed in an earlier projection, so the text is stripped once).
+    """
+    s = F.col(c) if isinstance(c, str) else c
+    if not stripped:
+        s = strip(s)
     return in_range(_first_match(s, formats))
 
 
@@ -89,6 +107,6 @@ def _first_match(s: Column, formats) -> Column:
     # even when the first fails to produce a real date (e.g. 2024-02-30).
     expr = None
     for fmt in reversed(formats):
-        branch = fmt.parse(s)
-        expr = branch if expr is None else F.when(s.rlike(fmt.regex), branch).otherwise(expr)
+        branch = fmt.parse_matched(s)
+        expr = F.when(s.rlike(fmt.regex), branch) if expr is None else F.when(s.rlike(fmt.regex), branch).otherwise(expr)
     return expr

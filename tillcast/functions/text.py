@@ -64,14 +64,16 @@ def strip_sign(c) -> Column:
     return F.regexp_replace(strip(c), LEADING_MINUS, "")
 
 
-def coerce_amount(c) -> Column:
+def coerce_amount(c, stripped: bool = False) -> Column:
     """Amount text to a whole number (BIGINT), truncated toward zero.
 
     Text that is not a plain decimal number, or whose value is not finite or
     does not fit a BIGINT, gives 0. Without an exponent the integer part is read
     exactly from the text; with one the value goes through DECIMAL(38, 10).
+    With ``stripped`` the input is taken as already stripped (pass a column
+    computed in an earlier projection, so the text is stripped once).
     """
-    s = strip(c)
+    s = _col(c) if stripped else strip(c)
     sign = F.when(F.startswith(s, F.lit("-")), F.lit(-1)).otherwise(F.lit(1)).cast("bigint")
     int_digits = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1)
     plain_value = F.when(int_digits == "", F.lit(0).cast("bigint")).otherwise(

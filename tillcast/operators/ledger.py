@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 from tillcast.functions import dates, text
 
 
+def keep_if(cond, **cols):
+    """Generator that emits one row of ``cols`` where ``cond`` holds and none elsewhere.
+
+    Filtering inside a generator keeps Catalyst from pushing the condition
+    below the projection that computes it, which would evaluate the (string
+    heavy) expressions a second time.
+    """
+    return F.inline(F.when(cond, F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """``(path, line_no, clean)``: cleaned text of every line that is not left empty."""
-    cleaned = lines.select("path", "line_no", text.clean_line("line").alias("clean"))
-    return cleaned.where(F.col("clean") != "")
+    cleaned = lines.select("path", "line_no", text.clean_line("line").alias("_c"))
+    return cleaned.select("path", "line_no", keep_if(F.col("_c") != "", clean=F.col("_c")))
 
 
 def extract_fields(cleaned: DataFrame, min_fields: int = 5) -> DataFrame:
@@ -20,22 +30,26 @@ def extract_fields(cleaned: DataFrame, min_fields: int = 5) -> DataFrame:
     Lines with fewer than ``min_fields`` parts are dropped. Quotes were removed
     before the split, so a quoted comma shifts later fields.
     """
-    parts = text.split_fields("clean")
-    split = cleaned.select("path", "line_no", parts.alias("_p")).where(F.size("_p") >= min_fields)
+    split = cleaned.select("path", "line_no", text.split_fields("clean").alias("_p"))
+    p = F.col("_p")
     return split.select(
         "path",
         "line_no",
-        text.field(F.col("_p"), 1).alias("store"),
-        text.field(F.col("_p"), 2).alias("sku"),
-        text.field(F.col("_p"), 0).alias("date_raw"),
-        text.field(F.col("_p"), 4).alias("value_raw"),
+        keep_if(
+            F.size(p) >= min_fields,
+            store=text.field(p, 1),
+            sku=text.field(p, 2),
+            date_raw=text.field(p, 0),
+            value_raw=text.field(p, 4),
+        ),
     )
 
 
 def ingest_lines(lines: DataFrame) -> DataFrame:
     """Ledger rows ``(path, line_no, store, sku, date_raw, value_raw)`` from raw lines.
 
-    A map-only projection and filter: no shuffle.
+    Map-only: projections and generators, no shuffle. Each string function
+    runs once per line.
     """
     return extract_fields(clean_lines(lines))
 
@@ -47,41 +61,47 @@ def forecast_records(ledger: DataFrame, keys: list[str] | None = None) -> DataFr
     to its day.
     """
     keys = ["store", "sku"] if keys is None else keys
-    return ledger.select(
+    staged = ledger.select(*keys, "date_raw", text.strip_sign("value_raw").alias("_v"))
+    return staged.select(
         *keys,
         dates.parse_date_strict("date_raw").alias("ds"),
-        text.coerce_amount(text.strip_sign("value_raw")).alias("y"),
+        text.coerce_amount("_v", stripped=True).alias("y"),
     )
 
 
 def baseline_records(ledger: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Typed rows as the baseline flow reads a ledger: lenient dates, signed amounts."""
     keys = ["store", "sku"] if keys is None else keys
-    return ledger.select(
+    staged = ledger.select(*keys, text.strip("date_raw").alias("_d"), text.strip("value_raw").alias("_v"))
+    return staged.select(
         *keys,
-        dates.parse_date_lenient("date_raw").alias("ds"),
-        text.coerce_amount("value_raw").alias("y"),
+        dates.parse_date_lenient("_d", stripped=True).alias("ds"),
+        text.coerce_amount("_v", stripped=True).alias("y"),
     )
 
 
 def strict_signed_records(ledger: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Strict day-first dates with the sign kept, for comparing logs with other ledgers."""
     keys = ["store", "sku"] if keys is None else keys
-    return ledger.select(
+    staged = ledger.select(*keys, "date_raw", text.strip("value_raw").alias("_v"))
+    return staged.select(
         *keys,
         dates.parse_date_strict("date_raw").alias("ds"),
-        text.coerce_amount("value_raw").alias("y"),
+        text.coerce_amount("_v", stripped=True).alias("y"),
     )
 
 
 def load_ledger_entries(entries: DataFrame) -> DataFrame:
     """Typed exported ledger: ``(entry_id, store, sku, ds, y)``, one row per entry."""
-    return entries.select(
+    staged = entries.select(
+        "entry_id", "store", "sku", text.strip("date_raw").alias("_d"), text.strip("value_raw").alias("_v")
+    )
+    return staged.select(
         "entry_id",
         "store",
         "sku",
-        dates.parse_date_lenient("date_raw").alias("ds"),
-        text.coerce_amount("value_raw").alias("y"),
+        dates.parse_date_lenient("_d", stripped=True).alias("ds"),
+        text.coerce_amount("_v", stripped=True).alias("y"),
     )
 
 

@@ -38,16 +38,19 @@ def keys_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column | N
     return cond
 
 
-def daily_totals(records: DataFrame, keys: list[str], extra_counts: bool = False) -> DataFrame:
+def daily_totals(records: DataFrame, keys: list[str], extra_counts: bool = False, drop_null_ds: bool = True) -> DataFrame:
     """Sum ``y`` per series and day; rows with a null ``ds`` are dropped.
 
     Null keys form series of their own. With ``extra_counts`` an ``entries``
-    column counts the rows of each day.
+    column counts the rows of each day. The null-date group is removed after
+    the aggregate (one row per series), so the date parse is not repeated in
+    a filter; ``drop_null_ds=False`` keeps it for callers that drop it anyway.
     """
     aggs = [F.sum("y").cast("bigint").alias("y")]
     if extra_counts:
         aggs.append(F.count(F.lit(1)).alias("entries"))
-    return records.where(F.col("ds").isNotNull()).groupBy(*keys, "ds").agg(*aggs)
+    out = records.groupBy(*keys, "ds").agg(*aggs)
+    return out.where(F.col("ds").isNotNull()) if drop_null_ds else out
 
 
 def fill_calendar(totals: DataFrame, keys: list[str], fill: int = 0) -> DataFrame:
@@ -163,5 +166,9 @@ def impute_mean(df: DataFrame, keys: list[str], cols: list[str], fit_on: Column
 
 
 def dense_series(records: DataFrame, keys: list[str]) -> DataFrame:
-    """Daily totals with every gap filled with 0."""
-    return fill_calendar(daily_totals(records, keys), keys)
+    """Daily totals with every gap filled with 0.
+
+    The null-date group needs no filter: its day sequence is null and
+    expands to no row.
+    """
+    return fill_calendar(daily_totals(records, keys, drop_null_ds=False), keys)
