@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import dates, text
+from tillcast.sources.logs import is_text_log
 
 
 def rejected_lines(lines: DataFrame, min_fields: int = 5) -> DataFrame:
@@ -114,8 +115,6 @@ def late_lines(ledger_with_ds: DataFrame, files: DataFrame, max_lag_days: int =
 
 def file_freshness(ledger_with_ds: DataFrame, files: DataFrame) -> DataFrame:
     """Per listed ``.txt`` file: its dated rows, first and last day, arrival and lag."""
-    from tillcast.sources.logs import is_text_log
-
     per_file = (
         ledger_with_ds.where(F.col("ds").isNotNull())
         .groupBy("path")
@@ -131,3 +130,77 @@ def file_freshness(ledger_with_ds: DataFrame, files: DataFrame) -> DataFrame:
         "arrived_at",
         F.datediff(F.to_date("arrived_at"), F.col("max_ds")).cast("int").alias("lag_days"),
     )
+
+
+SUMMARY_COUNTS = (
+    "lines",
+    "blank",
+    "short",
+    "bad_date",
+    "dated_rows",
+    "late_rows",
+    "unknown_store",
+    "before_open",
+    "after_close",
+)
+
+
+def file_quality_summary(
+    lines: DataFrame, files: DataFrame, stores: DataFrame, min_fields: int = 5, max_lag_days: int = 35
+) -> DataFrame:
+    """One row per file of the feed or of the file listing, for feed monitoring.
+
+    Counts per file: all lines, the rejection reasons of :func:`rejected_lines`,
+    dated rows, rows of :func:`late_lines`, and the store-date reasons of
+    :func:`sales_outside_store_dates`. Lines are first combined to one row per
+    ``(path, reason, store, day)`` (map-side partial aggregation, so a hot file
+    or store is reduced before any exchange); only those rows meet the store
+    and file tables. Listed ``.txt`` files without lines get zero counts.
+    """
+    staged = lines.select("path", text.clean_line("line").alias("_c"))
+    staged = staged.select("path", "_c", text.split_fields("_c").alias("_p"))
+    ds = dates.parse_date_strict(text.field(F.col("_p"), 0))
+    staged = staged.select(
+        "path",
+        F.when(F.col("_c") == "", F.lit("blank")).when(F.size("_p") < min_fields, F.lit("short")).alias("_r"),
+        F.when((F.col("_c") != "") & (F.size("_p") >= min_fields), text.field(F.col("_p"), 1)).alias("store"),
+        F.when((F.col("_c") != "") & (F.size("_p") >= min_fields), ds).alias("ds"),
+    )
+    reason = F.coalesce("_r", F.when(F.col("ds").isNull(), F.lit("bad_date")))
+    combined = (
+        staged.select("path", reason.alias("reason"), F.when(reason.isNull(), F.col("store")).alias("store"), "ds")
+        .groupBy("path", "reason", "store", "ds")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    st = stores.select(F.col("store").alias("_store"), "opened_on", "closed_on", F.lit(True).alias("_known"))
+    arrivals = files.select(F.col("path").alias("_fpath"), "arrived_at")
+    j = combined.join(st, combined["store"] == st["_store"], "left").join(
+        arrivals, combined["path"] == arrivals["_fpath"], "left"
+    )
+    dated = F.col("reason").isNull()
+    store_reason = (
+        F.when(F.col("_known").isNull(), F.lit("unknown_store"))
+        .when(F.col("ds") < F.col("opened_on"), F.lit("before_open"))
+        .when(F.col("closed_on").isNotNull() & (F.col("ds") > F.col("closed_on")), F.lit("after_close"))
+    )
+    late = F.datediff(F.to_date("arrived_at"), F.col("ds")) > max_lag_days
+
+    def count_if(cond):
+        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0))).cast("bigint")
+
+    per_file = j.groupBy("path").agg(
+        F.sum("n").cast("bigint").alias("lines"),
+        *[count_if(F.col("reason") == r).alias(r) for r in ("blank", "short", "bad_date")],
+        count_if(dated).alias("dated_rows"),
+        count_if(dated & late).alias("late_rows"),
+        *[count_if(dated & (store_reason == r)).alias(r) for r in ("unknown_store", "before_open", "after_close")],
+    )
+    listed = files.where(is_text_log(F.col("path"))).select(
+        F.col("path").alias("_lpath"), F.col("arrived_at").alias("_arrived")
+    )
+    out = per_file.join(listed, per_file["path"] == listed["_lpath"], "full")
+    return out.select(
+        F.coalesce("path", "_lpath").alias("path"),
+        F.col("_arrived").alias("arrived_at"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in SUMMARY_COUNTS],
+    )

@@ -71,6 +71,16 @@ def file_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.file_freshness(strict_ledger(spark, data_dir), table(spark, data_dir, "log_files"))
 
 
+def data_quality_summary(spark: SparkSession, data_dir: str, max_lag_days: int = 35) -> DataFrame:
+    """Per file of the feed: line counts by rejection reason, late rows and store-date violations."""
+    return quality.file_quality_summary(
+        scanned_lines(spark, data_dir),
+        table(spark, data_dir, "log_files"),
+        table(spark, data_dir, "stores"),
+        max_lag_days=max_lag_days,
+    )
+
+
 def sku_description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skus whose log lines carry more than one description."""
     return quality.sku_description_variants(led.clean_lines(scanned_lines(spark, data_dir)))
