@@ -269,6 +269,21 @@ s AS (SELECT *, row_number() {_W}) - 1 AS t, count(*) OVER (PARTITION BY store,
 SELECT store, sku, count(*) AS n_train, quantile_cont(CAST(y AS DOUBLE), 0.1) AS q10, quantile_cont(CAST(y AS DOUBLE), 0.5) AS q50,
 quantile_cont(CAST(y AS DOUBLE), 0.9) AS q90 FROM s WHERE t < n - ceil(0.2 * n) GROUP BY ALL"""
 
+DATA_QUALITY_SUMMARY_SQL = f"""WITH s AS (SELECT path, count(*) AS lines FROM ({_SCAN}) GROUP BY path),
+r AS (SELECT path, count(*) FILTER (WHERE reason = 'blank') AS blank, count(*) FILTER (WHERE reason = 'short') AS short,
+count(*) FILTER (WHERE reason = 'bad_date') AS bad_date FROM ({REJECTED_LINES_SQL}) GROUP BY path),
+d AS (SELECT path, count(*) AS dated_rows FROM ({_DATED}) WHERE ds IS NOT NULL GROUP BY path),
+l AS (SELECT path, count(*) AS late_rows FROM ({LATE_LINES_SQL}) GROUP BY path),
+o AS (SELECT path, count(*) FILTER (WHERE reason = 'unknown_store') AS unknown_store,
+count(*) FILTER (WHERE reason = 'before_open') AS before_open, count(*) FILTER (WHERE reason = 'after_close') AS after_close
+FROM ({SALES_OUTSIDE_STORE_DATES_SQL}) GROUP BY path),
+p AS (SELECT path FROM s UNION SELECT path FROM log_files WHERE lower(path) LIKE '%.txt')
+SELECT p.path, f.arrived_at, coalesce(s.lines, 0) AS lines, coalesce(r.blank, 0) AS blank, coalesce(r.short, 0) AS short,
+coalesce(r.bad_date, 0) AS bad_date, coalesce(d.dated_rows, 0) AS dated_rows, coalesce(l.late_rows, 0) AS late_rows,
+coalesce(o.unknown_store, 0) AS unknown_store, coalesce(o.before_open, 0) AS before_open, coalesce(o.after_close, 0) AS after_close
+FROM p LEFT JOIN log_files f ON p.path = f.path LEFT JOIN s ON p.path = s.path LEFT JOIN r ON p.path = r.path
+LEFT JOIN d ON p.path = d.path LEFT JOIN l ON p.path = l.path LEFT JOIN o ON p.path = o.path"""
+
 STREAM_DAILY_TOTALS_SQL = f"""SELECT store, sku, ds, CAST(sum(y) AS BIGINT) AS y FROM (
 SELECT store, sku, {_strict_date('date_raw')} AS ds, {_amount(_unsigned('value_raw'))} AS y FROM ({_LEDGER})) WHERE ds IS NOT NULL GROUP BY ALL"""
 
@@ -323,6 +338,7 @@ REFERENCE_SQL = {
     "failed_files": FAILED_FILES_SQL,
     "rejected_lines": REJECTED_LINES_SQL,
     "late_lines": LATE_LINES_SQL,
+    "data_quality_summary": DATA_QUALITY_SUMMARY_SQL,
     "file_freshness": FILE_FRESHNESS_SQL,
     "sku_description_variants": SKU_DESCRIPTION_VARIANTS_SQL,
     "sales_outside_store_dates": SALES_OUTSIDE_STORE_DATES_SQL,
