@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import forecast as fc
 from tillcast.operators import models as mdl
+from tillcast.operators import metrics
 from tillcast.operators.metrics import regression_metrics
 
 
@@ -104,3 +105,32 @@ def test_numpy_trees_follow_mllib_leaves(spark, scratch):
     ens = mdl.TreeEnsemble(["a", "b"], 0.0, [1.0], [arrays])
     pdf = tree.transform(data).select("a", "b", "prediction").toPandas()
     np.testing.assert_allclose(ens.predict(pdf), pdf.prediction.to_numpy())
+
+
+def test_accuracy_by_horizon_matches_brute_force(spark):
+    rng = np.random.default_rng(7)
+    rows = []
+    for s in range(6):
+        for d in range(1, 5):
+            y = int(rng.integers(0, 20)) if (s, d) != (2, 3) else 0
+            q10, q50, q90 = sorted(float(v) for v in rng.normal(10, 5, 3))
+            rows.append((f"s{s}", d, y, q10, q50, q90, float(rng.normal(10, 4))))
+    # An odd row: a band that is inverted, which no actual can fall inside.
+    rows.append(("s9", 1, 5, 8.0, 6.0, 4.0, 5.0))
+    df = spark.createDataFrame(rows, "k string, days_ahead int, y long, pred_q10 double, pred_q50 double, pred_q90 double, pred_mean double")
+    got = {r.days_ahead: r for r in metrics.accuracy_by_horizon(df).collect()}
+    assert sorted(got) == [1, 2, 3, 4]
+    for d in range(1, 5):
+        sel = [r for r in rows if r[1] == d]
+        y = np.array([r[2] for r in sel], float)
+        q = {0.1: np.array([r[3] for r in sel]), 0.5: np.array([r[4] for r in sel]), 0.9: np.array([r[5] for r in sel])}
+        m = np.array([r[6] for r in sel])
+        g = got[d]
+        assert g.series == len(sel)
+        assert g.mae_mean == pytest.approx(np.mean(np.abs(y - m)))
+        assert g.rmse_mean == pytest.approx(np.sqrt(np.mean((y - m) ** 2)))
+        assert g.mae_median == pytest.approx(np.mean(np.abs(y - q[0.5])))
+        for qq, name in [(0.1, "pinball_q10"), (0.5, "pinball_q50"), (0.9, "pinball_q90")]:
+            diff = y - q[qq]
+            assert g[name] == pytest.approx(np.mean(np.maximum(qq * diff, (qq - 1) * diff)))
+        assert g.band_coverage == pytest.approx(np.mean((y >= q[0.1]) & (y <= q[0.9])))

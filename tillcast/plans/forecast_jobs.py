@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import features as feat
 from tillcast.operators import forecast as fc
+from tillcast.operators import metrics
 from tillcast.operators import models as mdl
 from tillcast.operators import series as ser
 from tillcast.operators import training as trn
@@ -118,13 +119,26 @@ def forecast_for_requests(spark: SparkSession, data_dir: str, feature_day: str =
 
 def backtest_forecast(spark: SparkSession, data_dir: str, h: int = 28, feature_day: str = "previous", out: str | None = None) -> DataFrame:
     """Hold out each series' last ``h`` days, forecast them from models trained before, next to the actuals."""
+    return backtest_rows(spark, data_dir, h, feature_day, out).drop("days_ahead")
+
+
+def forecast_accuracy_by_horizon(
+    spark: SparkSession, data_dir: str, h: int = 28, feature_day: str = "previous", out: str | None = None
+) -> DataFrame:
+    """Backtest errors grouped by days ahead: how the recursive forecast's error grows with the horizon."""
+    return metrics.accuracy_by_horizon(backtest_rows(spark, data_dir, h, feature_day, out))
+
+
+def backtest_rows(spark: SparkSession, data_dir: str, h: int, feature_day: str, out: str | None) -> DataFrame:
+    """Held-out days with actuals, predictions and ``days_ahead`` (1 = first forecast day)."""
     out = out or new_run_dir(spark, "backtest")
     series = dense(spark, data_dir)
     n = F.count(F.lit(1)).over(ser.series_group(K))
     pos = F.row_number().over(ser.series_window(K))
     marked = series.withColumns({"_n": n, "_pos": pos}).where(F.col("_n") > 30 + h)
     marked = marked.withColumn("_held", F.col("_pos") > F.col("_n") - h)
-    write_table(marked.select(*K, "ds", "y", "_held"), f"{out}/series")
+    marked = marked.withColumn("days_ahead", (F.col("_pos") - F.col("_n") + h).cast("int"))
+    write_table(marked.select(*K, "ds", "y", "_held", "days_ahead"), f"{out}/series")
     marked = spark.read.parquet(f"{out}/series")
     history = marked.where(~F.col("_held")).select(*K, "ds", "y")
     features = feat.forecast_features(history, K)
@@ -132,8 +146,8 @@ def backtest_forecast(spark: SparkSession, data_dir: str, h: int = 28, feature_d
     models = trn.train_forecast_models(spark, spark.read.parquet(f"{out}/features"), f"{out}/models")
     state = fc.forecast_state(history, K, horizon=h)
     preds = fc.recursive_forecast(state, K, models, feature_day)
-    actual = marked.where(F.col("_held")).select(*K, "ds", "y")
-    return actual.join(preds, [*K, "ds"]).select(*K, "ds", "y", *fc.PRED_COLS)
+    actual = marked.where(F.col("_held")).select(*K, "ds", "y", "days_ahead")
+    return actual.join(preds, [*K, "ds"]).select(*K, "ds", "y", *fc.PRED_COLS, "days_ahead")
 
 
 def forecast_band(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
