@@ -14,17 +14,20 @@ def rejected_lines(lines: DataFrame, min_fields: int = 5) -> DataFrame:
 
     ``blank``: nothing left after cleaning; ``short``: fewer than ``min_fields``
     comma parts; ``bad_date``: the date field is not a strict day-first date.
-    Amounts are never a reason. One map-only pass.
+    Amounts are never a reason. One map-only pass; the cleaned text and its
+    parts are computed in earlier projections, so each line is cleaned and
+    split once although the reason refers to them several times.
     """
-    clean = text.clean_line("line")
-    parts = text.split_fields(clean)
-    ds = dates.parse_date_strict(text.field(parts, 0))
+    staged = lines.select("path", "line_no", "line", text.clean_line("line").alias("_c"))
+    staged = staged.select("path", "line_no", "line", "_c", text.split_fields("_c").alias("_p"))
+    ds = dates.parse_date_strict(text.field(F.col("_p"), 0))
     reason = (
-        F.when(clean == "", F.lit("blank"))
-        .when(F.size(parts) < min_fields, F.lit("short"))
+        F.when(F.col("_c") == "", F.lit("blank"))
+        .when(F.size("_p") < min_fields, F.lit("short"))
         .when(ds.isNull(), F.lit("bad_date"))
     )
-    return lines.select("path", "line_no", reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+    staged = staged.select("path", "line_no", reason.alias("reason"), "line")
+    return staged.where(F.col("reason").isNotNull())
 
 
 def duplicate_files(lines: DataFrame) -> DataFrame:

@@ -106,16 +106,22 @@ def log_lines_table(spark: SparkSession, path: str) -> DataFrame:
     return out
 
 
-def fan_out(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than cores.
-
-    Line parsing is CPU-bound string work; a large table already scans in
-    many splits and is returned unchanged, so no shuffle is added at scale.
+def fan_out(df: DataFrame, column: str = "line") -> DataFrame:
+    """Spread a scan over all cores when its files give far fewer splits than cores.
+
+    Line parsing is CPU-bound string work. A table that scans in at least half
+    as many splits as there are cores is returned unchanged, so a large table
+    is never shuffled for this. Otherwise the rows are spread round-robin and
+    ``column`` passes through a projection that reads ``spark_partition_id()``.
+    That projection is nondeterministic, so Catalyst keeps later per-line
+    filters (which parse the line) after the exchange, where all cores share
+    the parsing, instead of pushing them into the few scan tasks.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * 2 > cores:
         return df
-    return df.repartition(cores)
+    held = F.when(F.spark_partition_id() >= 0, F.col(column))
+    return df.repartition(cores).withColumn(column, held)
 
 
 def _require_rows(df: DataFrame, message: str) -> None:
