@@ -10,7 +10,7 @@ from tillcast.operators import ledger as led
 from tillcast.operators import quality
 from tillcast.plans.common import ledger_rows, scanned_lines, strict_ledger, table
 from tillcast.session import new_run_dir
-from tillcast.sources import logs
+from tillcast.sources import logs, tables
 from tillcast.sources.tables import write_table
 
 
@@ -38,6 +38,13 @@ def ingest_log_tree(spark: SparkSession, data_dir: str, out: str | None = None)
     return spark.read.parquet(f"{out}/ledger")
 
 
+def export_ledger_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The feed's ledger exported as a headed CSV (keys, ``DATE``, ``TARGET_VALUE``), read back as text."""
+    out = out or new_run_dir(spark, "ledger_csv")
+    tables.write_ledger_csv(led.ingest_lines(scanned_lines(spark, data_dir)), out)
+    return tables.read_ledger_csv(spark, out)
+
+
 def failed_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Listed ``.txt`` files whose delivered bytes differ from the listed size.
 

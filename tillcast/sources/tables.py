@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Header of the exported ledger CSV after the key columns: date text, amount text.
+LEDGER_CSV_COLUMNS = ("DATE", "TARGET_VALUE")
 
 
 def write_table(df: DataFrame, out: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
@@ -22,6 +26,39 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def write_ledger_csv(ledger: DataFrame, out: str, keys: list[str] | None = None) -> None:
+    """The ledger as a UTF-8 CSV folder headed by ``keys``, ``DATE`` and ``TARGET_VALUE``.
+
+    Text is written as extracted, untyped, and repeated rows are kept. White
+    space is never trimmed by the writer, so :func:`read_ledger_csv` gives back
+    exactly the written text. Each task writes its own part file (no ordering
+    shuffle).
+    """
+    keys = ["store", "sku"] if keys is None else keys
+    date_col, value_col = LEDGER_CSV_COLUMNS
+    rows = ledger.select(*keys, F.col("date_raw").alias(date_col), F.col("value_raw").alias(value_col))
+    (
+        rows.write.mode("overwrite")
+        .option("header", "true")
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(out)
+    )
+
+
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A ledger CSV with a header, every column as text."""
-    return spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    """A ledger CSV with a header, every column as text.
+
+    A quoted empty field reads as empty text and a bare empty field as null.
+    (The null marker is set to a comma, which no field split on commas can
+    equal, so empty text is never taken for null.)
+    """
+    return (
+        spark.read.option("header", "true")
+        .option("inferSchema", "false")
+        .option("nullValue", ",")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
