@@ -112,3 +112,23 @@ def ewma(df: DataFrame, keys: list[str], spans=(7, 14), shift: int = 0, target:
         names = [f"{target}_ewm_{s}" for s in spans]
         out = out.withColumns({n: F.lag(n, shift).over(w) for n in names})
     return out
+
+
+def flag_spikes(series: DataFrame, keys: list[str], n: int = 28, z: float = 3.0) -> DataFrame:
+    """Add ``mean_prev``, ``std_prev`` and ``is_spike`` to a dense daily series.
+
+    ``mean_prev`` and ``std_prev`` cover exactly the ``n`` previous days (null
+    until ``n`` exist); a day is a spike when its amount exceeds
+    ``mean_prev + z * std_prev`` with a positive spread. One window pass per
+    series; a series holds one row per day, so the window is bounded by the
+    calendar.
+    """
+    roll = rolling_columns(keys, [n], full=True)
+    d = series.withColumns({"mean_prev": roll[f"y_roll_mean_{n}"], "std_prev": roll[f"y_roll_std_{n}"]})
+    spike = (
+        F.col("mean_prev").isNotNull()
+        & F.col("std_prev").isNotNull()
+        & (F.col("std_prev") > 0)
+        & (F.col("y") > F.col("mean_prev") + z * F.col("std_prev"))
+    )
+    return d.withColumn("is_spike", F.coalesce(spike, F.lit(False)))

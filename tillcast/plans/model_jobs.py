@@ -9,6 +9,7 @@ from tillcast.operators import features as feat
 from tillcast.operators import models as mdl
 from tillcast.operators import series as ser
 from tillcast.operators import training as trn
+from tillcast.operators import windows as win
 from tillcast.operators.metrics import regression_metrics
 from tillcast.plans.common import SERIES_KEYS, dense, signed_sparse
 from tillcast.session import new_run_dir
@@ -55,6 +56,56 @@ def mean_model_training(
     ).select(F.lit(n_train).cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"), "rmse_model", "rmse_constant")
 
 
+def spike_adjusted_training(
+    spark: SparkSession,
+    data_dir: str,
+    params: mdl.BoostParams = mdl.QUICK_MEAN,
+    n: int = 28,
+    z: float = 3.0,
+    out: str | None = None,
+) -> DataFrame:
+    """The mean model trained on raw labels and on labels with spike days tamed, on the same raw test rows.
+
+    Spike days of each series' training part (amount above the mean of the
+    ``n`` previous days by more than ``z`` standard deviations) get that mean
+    as their label; features and test rows stay raw. One row per variant:
+    training rows, replaced labels, test rows, test RMSE and MAE.
+    """
+    out = out or new_run_dir(spark, "spike_adjusted")
+    f = _split_features(spark, data_dir, out)
+    spikes = win.flag_spikes(dense(spark, data_dir), K, n, z).where(F.col("is_spike")).select(*K, "ds", "mean_prev")
+    adjusted = F.when(F.col("mean_prev").isNotNull() & ~F.col("is_test"), F.col("mean_prev")).otherwise(
+        F.col("y").cast("double")
+    )
+    write_table(f.join(spikes, [*K, "ds"], "left").withColumn("y_adj", adjusted), f"{out}/labelled")
+    f = spark.read.parquet(f"{out}/labelled")
+    train = f.where(~F.col("is_test"))
+    test = f.where(F.col("is_test"))
+    n_train = train.count()
+    n_adjusted = train.where(F.col("mean_prev").isNotNull()).count()
+    y = F.col("y").cast("double")
+    parts = []
+    for variant, label, replaced in [("raw", "y", 0), ("spike_adjusted", "y_adj", n_adjusted)]:
+        model = mdl.fit_squared(spark, train, feat.FORECAST_FEATURES, label, params, f"{out}/{variant}")
+        scored = mdl.score(test, {"pred_mean": model}, keep=["y"])
+        e = y - F.col("pred_mean")
+        parts.append(
+            scored.agg(
+                F.count(F.lit(1)).cast("bigint").alias("n_test"),
+                F.sqrt(F.avg(e * e)).alias("rmse"),
+                F.avg(F.abs(e)).alias("mae"),
+            ).select(
+                F.lit(variant).alias("variant"),
+                F.lit(n_train).cast("bigint").alias("n_train"),
+                F.lit(replaced).cast("bigint").alias("n_adjusted"),
+                "n_test",
+                "rmse",
+                "mae",
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
 def _baseline(spark: SparkSession, data_dir: str, shift: int, params: mdl.BoostParams, out: str | None) -> DataFrame:
     out = out or new_run_dir(spark, "baseline_model")
     split = ser.chronological_split(signed_sparse(spark, data_dir), K, 0.2)

@@ -162,16 +162,7 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_spikes(spark: SparkSession, data_dir: str, n: int = 28, z: float = 3.0) -> DataFrame:
     """Days far above the mean of the ``n`` previous days, in standard deviations."""
-    roll = win.rolling_columns(K, [n], full=True)
-    d = dense(spark, data_dir).withColumns(
-        {"mean_prev": roll[f"y_roll_mean_{n}"], "std_prev": roll[f"y_roll_std_{n}"]}
-    )
-    flagged = d.where(
-        F.col("mean_prev").isNotNull()
-        & F.col("std_prev").isNotNull()
-        & (F.col("std_prev") > 0)
-        & (F.col("y") > F.col("mean_prev") + z * F.col("std_prev"))
-    )
+    flagged = win.flag_spikes(dense(spark, data_dir), K, n, z).where(F.col("is_spike"))
     return flagged.select(
         *K, "ds", "y", "mean_prev", "std_prev", ((F.col("y") - F.col("mean_prev")) / F.col("std_prev")).alias("score")
     )
