@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.store import stored
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-DRAWS = 16
+DRAWS = 64
 ADDED = ["size", "source_size", "target", "copies"]
 
 

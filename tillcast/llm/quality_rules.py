@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ def measure(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     per_text = lambda at: np.bincount(np.searchsorted(bounds, at, "right") - 1, minlength=n)
     start, end, owner = tb.words(data, bounds)
     if not len(start):
-        return np.zeros((len(MEASURES), n), np.int64) + np.array([[m == "n_symbols"] for m in MEASURES]) * per_text(np.flatnonzero(_SYMBOLS[data]))
+        return np.zeros((len(MEASURES), n), np.int64)
     prefix = tb.prefix_hash(data)
     running = lambda mask: np.concatenate([[0], np.cumsum(mask)])
     points, upper, lower = running((data & 0xC0) != 0x80), running(_UPPER[data]), running(_LOWER[data])
@@ -70,11 +71,14 @@ def measure(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     ])
 
 
-@arrow_udf("struct<" + ",".join(f"{m}:long" for m in MEASURES) + ">")
-def measures(text: pa.Array) -> pa.Array:
-    parts = [measure(data, bounds) for _, data, bounds in tb.blocks(text)]
-    found = np.concatenate(parts, axis=1) if parts else np.zeros((len(MEASURES), 0), np.int64)
-    return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in found], MEASURES)
+def _measurer() -> Callable[[Column], Column]:
+    @arrow_udf("struct<" + ",".join(f"{m}:long" for m in MEASURES) + ">")
+    def measures(text: pa.Array) -> pa.Array:
+        parts = [measure(data, bounds) for _, data, bounds in tb.blocks(text)]
+        found = np.concatenate(parts, axis=1) if parts else np.zeros((len(MEASURES), 0), np.int64)
+        return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in found], MEASURES)
+
+    return measures
 
 
 def votes() -> dict[str, Column]:
@@ -132,7 +136,7 @@ def judge_quality(docs: DataFrame, text: str = "text", min_quality: float = 0.5)
     Null texts are empty and fail. Repeated rows get equal results. An empty table gives
     an empty one. Input columns named like the added ones are replaced.
     """
-    measured = docs.drop(*ADDED).withColumn("_m", measures(F.col(text))).select("*", "_m.*").drop("_m")
+    measured = docs.drop(*ADDED).withColumn("_m", _measurer()(F.col(text))).select("*", "_m.*").drop("_m")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rules = votes()
     pattern = F.concat_ws(",", *rules.values())

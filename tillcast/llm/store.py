@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.session import new_run_dir
 
@@ -17,3 +18,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def text_key(text: str) -> Column:
+    """A 16-byte name for a text, the same for all its copies; null texts are empty ones."""
+    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))

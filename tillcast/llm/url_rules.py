@@ -27,7 +27,8 @@ def url_path(url: Column) -> Column:
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Rules as a table, from (host, path, verdict)."""
-    return spark.createDataFrame(list(rules), "host string, path string, verdict string")
+    rows = [F.struct(F.lit(host).alias("host"), F.lit(path).alias("path"), F.lit(verdict).alias("verdict")) for host, path, verdict in rules]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def _reversed(labels: Column) -> Column:
@@ -89,7 +90,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         nothing.cast(stacks.schema["active"].dataType).alias("active"),
     )
     starts = stacks.select(
-        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).cast("long").alias("group"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"),
         "key",
         nothing.cast("long").alias("row"),
         nothing.cast(urls.schema["of"].dataType).alias("of"),
