@@ -13,10 +13,11 @@ from pyspark.sql.functions import arrow_udf
 
 from tillcast.llm import textblocks as tb
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_shouted", "n_doubled_marks"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_shouted", "n_doubled_marks", "n_plain_words"]
 ADDED = [*MEASURES, "base_failed", "quality", "kept"]
 MIN_WORDS = 50
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+_LETTERS = np.isin(np.arange(256), [*b"'-", *range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 _UPPER = np.isin(np.arange(256), range(65, 91))
 _LOWER = np.isin(np.arange(256), range(97, 123))
 
@@ -41,7 +42,8 @@ def measure(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         return np.zeros((len(MEASURES), n), np.int64)
     prefix = tb.prefix_hash(data)
     running = lambda mask: np.concatenate([[0], np.cumsum(mask)])
-    points, upper, lower = running((data & 0xC0) != 0x80), running(_UPPER[data]), running(_LOWER[data])
+    points, upper, lower, letters = running((data & 0xC0) != 0x80), running(_UPPER[data]), running(_LOWER[data]), running(_LETTERS[data])
+    lettered = letters[end] - letters[start]
 
     _, at = tb.windows(hashes := tb.span_hash(prefix, start, end), owner, 3)
     again, _ = _repeats(owner[at], tb.windows(hashes, owner, 3)[0])
@@ -68,6 +70,7 @@ def measure(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         np.bincount(line_owner, minlength=n),
         count((upper[end] - upper[start] > 1) & (lower[end] == lower[start])),
         per_text(marks),
+        count((lettered > 0) & (lettered >= end - start - 1)),
     ])
 
 
@@ -82,21 +85,22 @@ def _measurer() -> Callable[[Column], Column]:
 
 
 def votes() -> dict[str, Column]:
-    """Each rule's vote: 1 for good, -1 for bad, 0 if it abstains. None rejects alone."""
-    words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
-
-    def rule(share: Column, good: float, bad: float, needs: Column | None = None) -> Column:
-        vote = F.when(share >= bad, -1).when(share <= good, 1).otherwise(0)
-        return vote if needs is None else F.when(needs, vote).otherwise(0)
+    """Each rule's vote: 1 for good, -1 for bad, 0 if it abstains. None rejects alone.
 
-    length = F.col("word_chars") / words
+    Most rules know one kind of junk and abstain where they don't see it. Plain words are
+    letters with at most one other mark.
+    """
+    words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
+    bad_if = lambda seen: F.when(seen, -1).otherwise(0)
+    length, plain = F.col("word_chars") / words, F.col("n_plain_words") / words
     return {
-        "symbols": rule(F.col("n_symbols") / words, 0.01, 0.1),
-        "repeats": rule(F.col("n_repeat_words") / words, 0.1, 0.3),
-        "lines": rule(F.col("n_dup_lines") / lines, 0.05, 0.3, F.col("n_lines") >= 4),
-        "shouting": rule(F.col("n_shouted") / words, 0.03, 0.15),
-        "marks": rule(F.col("n_doubled_marks") / words, 0.005, 0.05),
-        "word_length": F.when((length < 2.5) | (length > 15), -1).when((length > 3.5) & (length < 11), 1).otherwise(0),
+        "symbols": bad_if(F.col("n_symbols") / words >= 0.1),
+        "repeats": bad_if(F.col("n_repeat_words") / words >= 0.3),
+        "lines": bad_if((F.col("n_lines") >= 4) & (F.col("n_dup_lines") / lines >= 0.3)),
+        "shouting": bad_if(F.col("n_shouted") / words >= 0.15),
+        "marks": bad_if(F.col("n_doubled_marks") / words >= 0.05),
+        "word_length": bad_if((length < 2.5) | (length > 15)),
+        "plain_words": F.when(plain >= 0.9, 1).when(plain < 0.7, -1).otherwise(0),
     }
 
 
