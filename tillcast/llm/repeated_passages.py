@@ -18,7 +18,7 @@ from tillcast.llm.suffix_array import common_prefixes, suffix_array
 from tillcast.session import new_run_dir
 
 GRAM = 32
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 1_000_000
 CROWD = 20_000
 _PLACE = np.uint64(2**31 - 1)
 
