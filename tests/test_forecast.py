@@ -93,17 +93,17 @@ def test_tree_ensemble_matches_mllib_and_learns(spark, scratch):
     np.testing.assert_allclose(saved.predict(frame), models["pred_mean"].predict(frame), rtol=1e-12)
 
 
-def test_numpy_trees_follow_mllib_leaves(spark, scratch):
+def test_numpy_trees_follow_mllib_leaves(spark):
     from pyspark.ml.regression import DecisionTreeRegressor
 
     df = spark.range(3000).select((F.col("id") % 17).cast("double").alias("a"), (F.col("id") % 5).cast("double").alias("b"))
     df = df.withColumn("y", F.col("a") * 2 + F.col("b") ** 2)
     data = mdl.assemble(df, ["a", "b"])
     tree = DecisionTreeRegressor(labelCol="y", maxDepth=4, leafCol="leaf").fit(data)
-    tree.write().overwrite().save(scratch + "/t0")
-    arrays = mdl._read_trees(spark, [scratch + "/t0"], [None])[0]
-    ens = mdl.TreeEnsemble(["a", "b"], 0.0, [1.0], [arrays])
-    pdf = tree.transform(data).select("a", "b", "prediction").toPandas()
+    found = tree.transform(data)
+    leaves = found.groupBy("leaf").agg(F.first("prediction").alias("p")).orderBy("leaf").toPandas()
+    ens = mdl.TreeEnsemble(["a", "b"], 0.0, [1.0], [mdl._tree_arrays(tree._call_java("rootNode"), leaves.p.to_numpy())])
+    pdf = found.select("a", "b", "prediction").toPandas()
     np.testing.assert_allclose(ens.predict(pdf), pdf.prediction.to_numpy())
 
 
@@ -134,3 +134,8 @@ def test_accuracy_by_horizon_matches_brute_force(spark):
             diff = y - q[qq]
             assert g[name] == pytest.approx(np.mean(np.maximum(qq * diff, (qq - 1) * diff)))
         assert g.band_coverage == pytest.approx(np.mean((y >= q[0.1]) & (y <= q[0.9])))
+
+
+def test_r_squared_of_high_levels(spark):
+    df = spark.createDataFrame([(100000.0, 100000.0), (100001.0, 100001.0), (100002.0, 100001.0)], "y double, p double")
+    assert regression_metrics(df, [], "y", "p").first().r2 == pytest.approx(0.5)

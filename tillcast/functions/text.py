@@ -69,16 +69,16 @@ def coerce_amount(c, stripped: bool = False) -> Column:
 
     Text that is not a plain decimal number, or whose value is not finite or
     does not fit a BIGINT, gives 0. Without an exponent the integer part is read
-    exactly from the text; with one the value goes through DECIMAL(38, 10).
+    from the text; with one its digits are shifted first, so nothing is rounded.
     With ``stripped`` the input is taken as already stripped (pass a column
     computed in an earlier projection, so the text is stripped once).
     """
     s = _col(c) if stripped else strip(c)
-    sign = F.when(F.startswith(s, F.lit("-")), F.lit(-1)).otherwise(F.lit(1)).cast("bigint")
-    int_digits = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1)
-    plain_value = F.when(int_digits == "", F.lit(0).cast("bigint")).otherwise(
-        F.try_multiply(int_digits.try_cast("bigint"), sign)
-    )
-    exp_value = s.try_cast("decimal(38,10)").try_cast("bigint")
-    value = F.when(s.rlike(PLAIN_NUMBER), plain_value).when(s.rlike(NUMERIC), exp_value)
+    sign = F.when(F.startswith(s, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
+    whole = lambda digits: F.when(digits == "", F.lit(0).cast("bigint")).otherwise(F.concat(sign, digits).try_cast("bigint"))
+    with_exponent = r"^[+-]?([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)"
+    before, after, shift = (F.regexp_extract(s, with_exponent, i) for i in (1, 2, 3))
+    places = F.length(before) + shift.try_cast("int")
+    shifted = F.when(places <= 0, F.lit("")).when(places <= 400, F.rpad(F.concat(before, after), places, F.lit("0")))
+    value = F.when(s.rlike(PLAIN_NUMBER), whole(F.regexp_extract(s, r"^[+-]?([0-9]*)", 1))).when(s.rlike(NUMERIC), whole(shifted))
     return F.coalesce(value, F.lit(0).cast("bigint"))

@@ -40,15 +40,31 @@ def _overwrite_buckets(df: DataFrame, path: str) -> None:
     df.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
-def merge_files(spark: SparkSession, store: str, ledger: DataFrame, keys: list[str] = KEYS, buckets: int = BUCKETS) -> DataFrame:
-    """Merge the ledger rows of some files into the store at ``store``; returns the touched series keys."""
+def _marked(df: DataFrame, touched: DataFrame) -> DataFrame:
+    """Add a row without a day for each touched series.
+
+    Only buckets that have rows are overwritten, so one that loses its last day needs a row.
+    """
+    return df.where(F.col("ds").isNotNull()).unionByName(touched, allowMissingColumns=True)
+
+
+def merge_files(spark: SparkSession, store: str, ledger: DataFrame, keys: list[str] = KEYS, buckets: int = BUCKETS, files: DataFrame | None = None) -> DataFrame:
+    """Merge the ledger rows of some files into the store at ``store``; returns the touched series keys.
+
+    ``files`` lists the merged files (``path``); by default those with ledger rows. Name them
+    when a delivered file may have no rows left.
+    """
     from tillcast.session import checkpoint_dir
 
     checkpoint_dir(spark)
     contrib_path, series_path = f"{store}/contributions", f"{store}/series"
     new = file_contributions(ledger, keys).withColumn("bucket", _bucket(keys, buckets)).checkpoint()
-    paths = new.select("path").distinct()
-    touched = new.select(*keys, "bucket").distinct().checkpoint()
+    paths = (ledger if files is None else files).select("path").distinct()
+    touched = new.select(*keys, "bucket")
+    if path_exists(spark, contrib_path):
+        # A corrected file may have lost series that it held before.
+        touched = touched.unionByName(spark.read.parquet(contrib_path).join(paths, "path", "left_semi").select(*keys, "bucket"))
+    touched = touched.distinct().checkpoint()
     tb = [r.bucket for r in touched.select("bucket").distinct().collect()]
     if not tb:
         return touched.select(*keys)
@@ -59,9 +75,9 @@ def merge_files(spark: SparkSession, store: str, ledger: DataFrame, keys: list[s
         contrib = kept.unionByName(new.select(*old.columns))
     else:
         contrib = new
-    _overwrite_buckets(contrib, contrib_path)
+    _overwrite_buckets(_marked(contrib, touched), contrib_path)
     contrib = spark.read.parquet(contrib_path).where(F.col("bucket").isin(tb))
-    affected = contrib.join(touched, [*keys, "bucket"], "left_semi")
+    affected = contrib.where(F.col("ds").isNotNull()).join(touched, [*keys, "bucket"], "left_semi")
     daily = affected.groupBy(*keys, "ds").agg(F.sum("y").cast("bigint").alias("y"))
     rebuilt = ser.fill_calendar(daily, keys).withColumn("bucket", _bucket(keys, buckets))
     if path_exists(spark, series_path):
@@ -70,9 +86,9 @@ def merge_files(spark: SparkSession, store: str, ledger: DataFrame, keys: list[s
         merged = others.unionByName(rebuilt.select(*old_series.columns))
     else:
         merged = rebuilt
-    _overwrite_buckets(merged, series_path)
+    _overwrite_buckets(_marked(merged, touched), series_path)
     return touched.select(*keys)
 
 
 def read_series(spark: SparkSession, store: str, keys: list[str] = KEYS) -> DataFrame:
-    return spark.read.parquet(f"{store}/series").select(*keys, "ds", "y")
+    return spark.read.parquet(f"{store}/series").where(F.col("ds").isNotNull()).select(*keys, "ds", "y")

@@ -10,8 +10,8 @@ def regression_metrics(scored: DataFrame, keys: list[str], label: str, predictio
     """MAE, MSE, RMSE and R squared per group of ``keys`` (one row overall for ``keys=[]``).
 
     R squared is ``1 - SSE / SST`` with SST around the mean label of the
-    group's rows; null when SST is 0. One pass: sums of y, y squared and
-    errors, combined map-side.
+    group's rows; null when SST is 0. One pass: variance of y and sums
+    of errors, combined map-side.
     """
     y = F.col(label).cast("double")
     e = y - F.col(prediction).cast("double")
@@ -20,11 +20,10 @@ def regression_metrics(scored: DataFrame, keys: list[str], label: str, predictio
         F.count(F.lit(1)).alias("n_test"),
         F.sum(F.abs(e)).alias("_sae"),
         F.sum(e * e).alias("_sse"),
-        F.sum(y).alias("_sy"),
-        F.sum(y * y).alias("_syy"),
+        F.var_pop(y).alias("_var"),
     )
     n = F.col("n_test")
-    sst = F.col("_syy") - F.col("_sy") * F.col("_sy") / n
+    sst = F.col("_var") * n
     mse = F.col("_sse") / n
     return agg.select(
         *keys,
@@ -32,7 +31,7 @@ def regression_metrics(scored: DataFrame, keys: list[str], label: str, predictio
         (F.col("_sae") / n).alias("mae"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
-        F.when(sst > 1e-9 * F.greatest(F.col("_syy"), F.lit(1.0)), 1 - F.col("_sse") / sst).alias("r2"),
+        F.when(sst > 0, 1 - F.col("_sse") / sst).alias("r2"),
     )
 
 

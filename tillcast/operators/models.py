@@ -28,7 +28,9 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.session import checkpoint_dir
+from tillcast.session import run_folder
+
+MISSING = -1e12  # stands for a null feature
 
 
 @dataclass
@@ -41,17 +43,17 @@ class BoostParams:
     min_instances: int = 15
     max_bins: int = 32
     seed: int = 42
-    checkpoint_every: int = 4
-    # Squared loss only: training labels above this quantile of the training
-    # labels are lowered to it (winsorised), so rare huge amounts do not pull
-    # whole leaves. None trains on the raw labels.
-    clip_quantile: float | None = 0.99
+    checkpoint_every: int = 3
+    l2: float = 200.0  # squared loss: added to the row count of a leaf, which shrinks small leaves
 
 
 # Small settings for routine runs and tests.
 QUICK_QUANTILE = BoostParams(rounds=10, learning_rate=0.3, max_depth=5, min_instances=15)
 QUICK_MEAN = BoostParams(rounds=12, learning_rate=0.2, max_depth=4, min_instances=30)
-QUICK_BASELINE = BoostParams(rounds=12, learning_rate=0.3, max_depth=5, min_instances=20, clip_quantile=None)
+QUICK_BASELINE = BoostParams(rounds=12, learning_rate=0.3, max_depth=5, min_instances=20)
+# Without the current value in its features a baseline has little to go by beyond the
+# level of the series, and rare huge amounts mislead small leaves.
+HONEST_BASELINE = BoostParams(rounds=12, learning_rate=0.3, max_depth=3, min_instances=1000, l2=20_000)
 # The original script's round counts and rates. MLlib trees have no leaf cap, so
 # depth stands in for the leaf limits (160 and 200 leaves, depth 12; 31 leaves).
 FULL_QUANTILE = BoostParams(rounds=1000, learning_rate=0.035, max_depth=8, min_instances=15)
@@ -90,7 +92,7 @@ class TreeEnsemble:
 
     def predict(self, frame: pd.DataFrame) -> np.ndarray:
         x = frame[self.feature_cols].to_numpy(dtype="float64")
-        return self.predict_matrix(x)
+        return self.predict_matrix(np.where(np.isnan(x), MISSING, x))
 
     def to_json(self) -> str:
         return json.dumps(
@@ -158,27 +160,27 @@ class ConstantModel:
         return np.full(len(frame), self.value, dtype="float64")
 
 
-def _tree_arrays(nodes: pd.DataFrame, leaf_values: np.ndarray | None = None) -> dict[str, np.ndarray]:
-    """Arrays of one saved MLlib tree; ``leaf_values`` (in leaf order) replace leaf predictions."""
-    nodes = nodes.sort_values("id")
-    n = int(nodes["id"].max()) + 1
-    feature = np.full(n, -1, dtype="int64")
-    threshold = np.zeros(n, dtype="float64")
-    left = np.full(n, -1, dtype="int64")
-    right = np.full(n, -1, dtype="int64")
-    value = np.zeros(n, dtype="float64")
-    ids = nodes["id"].to_numpy()
-    left[ids] = nodes["leftChild"].to_numpy()
-    right[ids] = nodes["rightChild"].to_numpy()
-    value[ids] = nodes["prediction"].to_numpy()
-    feature[ids] = nodes["featureIndex"].to_numpy()
-    threshold[ids] = [t[0] if len(t) else 0.0 for t in nodes["thresholds"]]
-    if leaf_values is not None:
-        # Leaf k of MLlib's leaf column is the k-th leaf in preorder, which is node-id order.
-        leaves = np.sort(ids[left[ids] < 0])
-        value[leaves] = leaf_values
-    depth = _depth(left, right)
-    return {"feature": feature, "threshold": threshold, "left": left, "right": right, "value": value, "depth": depth}
+def _tree_arrays(root, leaf_values: np.ndarray) -> dict[str, np.ndarray]:
+    """Arrays of an MLlib tree, from its root node; ``leaf_values`` are in preorder of the leaves."""
+    rows: list[list[float]] = []
+    values = iter(leaf_values)
+
+    def add(node) -> int:
+        at = len(rows)
+        rows.append([-1, 0.0, -1, -1, 0.0])
+        if node.subtreeDepth() == 0:
+            rows[at][4] = next(values)
+        else:
+            split = node.split()
+            rows[at][:2] = [split.featureIndex(), split.threshold()]
+            rows[at][2] = add(node.leftChild())
+            rows[at][3] = add(node.rightChild())
+        return at
+
+    add(root)
+    feature, threshold, left, right, value = np.array(rows).T
+    left, right = left.astype("int64"), right.astype("int64")
+    return {"feature": feature.astype("int64"), "threshold": threshold, "left": left, "right": right, "value": value, "depth": _depth(left, right)}
 
 
 def _depth(left: np.ndarray, right: np.ndarray) -> int:
@@ -241,32 +243,29 @@ def fit_boosted(
 ) -> TreeEnsemble:
     """Gradient boosting on MLlib regression trees.
 
-    ``loss="squared"``: trees fit the residual and their leaf means are the
-    steps. ``loss="pinball"``: trees fit the sign gradient (``q`` or
-    ``q - 1``) and every leaf is renewed with the ``q``-quantile of its
-    residuals. Lineage is cut every ``checkpoint_every`` rounds with a
-    reliable checkpoint in the session's checkpoint folder.
+    ``loss="squared"``: trees fit the residual, and a leaf's step is the sum of its
+    residuals over their number plus ``params.l2``. So a single huge amount moves a
+    leaf little, and no label is changed. ``loss="pinball"``: trees fit the sign
+    gradient (``q`` or ``q - 1``) and every leaf gets the ``q``-quantile of its
+    residuals. Null features count as ``MISSING``, below every other value.
+
+    Every ``checkpoint_every`` rounds the rows are written next to the model, which
+    cuts the lineage, and the copy before that is deleted.
     """
-    checkpoint_dir(spark)
     y = F.col("_label")
-    data = assemble(train.select(*feature_cols, F.col(label).cast("double").alias("_label")), feature_cols)
-    data = data.select("features", "_label")
+    filled = [F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in feature_cols]
+    data = assemble(train.select(*filled, F.col(label).cast("double").alias("_label")), feature_cols)
+    start = F.percentile_approx(y, q, 10000) if loss == "pinball" else F.avg(y)
+    base = float(data.agg(start).first()[0])
+    steps = run_folder(spark, path)
+    cur, written = steps.write(data.select("features", "_label", F.lit(base).alias("_f"))), 0
+    trees: list[dict[str, np.ndarray]] = []
+    resid = y - F.col("_f")
     if loss == "pinball":
-        base = float(data.agg(F.percentile_approx(y, q, 10000)).first()[0])
+        target, step_of_leaf = F.when(resid > 0, F.lit(q)).otherwise(F.lit(q - 1.0)), F.percentile_approx(resid, q, 10000)
     else:
-        if params.clip_quantile is not None:
-            cap = float(data.agg(F.percentile_approx(y, params.clip_quantile, 10000)).first()[0])
-            data = data.withColumn("_label", F.least(y, F.lit(cap)))
-        base = float(data.agg(F.avg(y)).first()[0])
-    cur = data.withColumn("_f", F.lit(base)).checkpoint()
-    tree_paths: list[str] = []
-    leaf_values: list[np.ndarray | None] = []
+        target, step_of_leaf = resid, F.sum(resid) / (F.count("*") + F.lit(params.l2))
     for m in range(params.rounds):
-        resid = y - F.col("_f")
-        if loss == "pinball":
-            target = F.when(resid > 0, F.lit(q)).otherwise(F.lit(q - 1.0))
-        else:
-            target = resid
         dt = DecisionTreeRegressor(
             featuresCol="features",
             labelCol="_g",
@@ -274,63 +273,24 @@ def fit_boosted(
             minInstancesPerNode=params.min_instances,
             maxBins=params.max_bins,
             seed=params.seed + m,
-            leafCol="_leaf" if loss == "pinball" else "",
+            leafCol="_leaf",
         )
         tree = dt.fit(cur.withColumn("_g", target))
-        tree_path = f"{path}/mllib/tree_{m:05d}"
-        tree.write().overwrite().save(tree_path)
-        tree_paths.append(tree_path)
-        scored = tree.transform(cur)
-        if loss == "pinball":
-            scored = scored.withColumn("_leaf", F.col("_leaf").cast("int"))
-            gam = scored.groupBy("_leaf").agg(F.percentile_approx(resid, q, 10000).alias("g")).collect()
-            values = np.zeros(max(r["_leaf"] for r in gam) + 1, dtype="float64")
-            for r in gam:
-                values[r["_leaf"]] = float(r["g"])
-            leaf_values.append(values)
-            step = F.element_at(F.array(*[F.lit(float(v)) for v in values]), F.col("_leaf") + 1)
-        else:
-            leaf_values.append(None)
-            step = F.col("prediction")
-        nxt = scored.select("features", "_label", (F.col("_f") + params.learning_rate * step).alias("_f"))
-        if (m + 1) % params.checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-        else:
-            nxt = nxt.persist()
-            nxt.count()
-        cur.unpersist()
-        cur = nxt
-    cur.unpersist()
-    trees = _read_trees(spark, tree_paths, leaf_values)
+        scored = tree.transform(cur).withColumn("_leaf", F.col("_leaf").cast("int"))
+        values = np.zeros((tree.numNodes + 1) // 2)
+        for r in scored.groupBy("_leaf").agg(step_of_leaf.alias("step")).collect():
+            values[r["_leaf"]] = r["step"]
+        trees.append(_tree_arrays(tree._call_java("rootNode"), values))
+        step = F.element_at(F.array(*[F.lit(float(v)) for v in values]), F.col("_leaf") + 1)
+        cur = scored.select("features", "_label", (F.col("_f") + params.learning_rate * step).alias("_f"))
+        if m + 1 - written == params.checkpoint_every and m + 1 < params.rounds:
+            cur, written = steps.write(cur), m + 1
+    steps.delete()
     ens = TreeEnsemble(list(feature_cols), base, [params.learning_rate] * len(trees), trees, kind=kind, quantile=q)
     ens.save(spark, path)
     return ens
 
 
-def _read_trees(spark: SparkSession, tree_paths: list[str], leaf_values) -> list[dict[str, np.ndarray]]:
-    """Node arrays of saved trees, read in one job (tree structures only)."""
-    if not tree_paths:
-        return []
-    nodes = spark.read.parquet(*[f"{p}/data" for p in tree_paths]).withColumn("_file", F.input_file_name())
-    frame = nodes.select(
-        "_file", "id", "prediction", "leftChild", "rightChild",
-        F.col("split.featureIndex").alias("featureIndex"),
-        F.col("split.leftCategoriesOrThreshold").alias("thresholds"),
-    ).toPandas()
-    trees = []
-    for i, p in enumerate(tree_paths):
-        tail = "/" + "/".join(p.rstrip("/").split("/")[-2:]) + "/data/"
-        part = frame[frame["_file"].str.contains(tail, regex=False)]
-        vals = leaf_values[i]
-        if vals is not None:
-            leaf_count = int((part["leftChild"] < 0).sum())
-            if len(vals) < leaf_count:
-                vals = np.concatenate([vals, np.zeros(leaf_count - len(vals))])
-            vals = vals[:leaf_count]
-        trees.append(_tree_arrays(part, vals))
-    return trees
-
-
 def score(df: DataFrame, models: dict[str, object], keep: list[str] | None = None) -> DataFrame:
     """Append one prediction column per model (``name -> model``) with ``mapInPandas``.
 

@@ -50,7 +50,7 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     groups = fp.groupBy(*sig).agg(F.min("path").alias("group_path"), F.count(F.lit(1)).alias("_n"))
     cand = fp.join(groups.where(F.col("_n") > 1), sig).select("path", "group_path", "lines")
     member_lines = lines.join(cand.select("path", "group_path"), "path")
-    rep_lines = lines.select(F.col("path").alias("group_path"), "line_no", F.col("line").alias("_rep_line"))
+    rep_lines = lines.join(cand.select(F.col("group_path").alias("path")).distinct(), "path").select(F.col("path").alias("group_path"), "line_no", F.col("line").alias("_rep_line"))
     # A member differs when one of its lines is absent from, or differs in, the representative.
     mismatched = (
         member_lines.join(rep_lines, ["group_path", "line_no"], "left")

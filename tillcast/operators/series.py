@@ -45,8 +45,9 @@ def daily_totals(records: DataFrame, keys: list[str], extra_counts: bool = False
     column counts the rows of each day. The null-date group is removed after
     the aggregate (one row per series), so the date parse is not repeated in
     a filter; ``drop_null_ds=False`` keeps it for callers that drop it anyway.
+    A day whose sum leaves the BIGINT range counts as 0, like an amount that does.
     """
-    aggs = [F.sum("y").cast("bigint").alias("y")]
+    aggs = [F.coalesce(F.try_sum(F.col("y").cast("bigint")), F.lit(0)).cast("bigint").alias("y")]
     if extra_counts:
         aggs.append(F.count(F.lit(1)).alias("entries"))
     out = records.groupBy(*keys, "ds").agg(*aggs)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,18 +31,15 @@ def train_forecast_models(
 ) -> dict[str, mdl.TreeEnsemble]:
     """One pinball model per quantile and one squared-loss mean model, saved under ``out``.
 
-    ``train`` is persisted once and shared by all fits.
+    The models don't depend on each other and train at the same time.
     """
-    data = train.select(*feature_cols, F.col("y").cast("double").alias("y")).persist()
-    try:
-        models: dict[str, mdl.TreeEnsemble] = {}
-        for q in quantiles:
-            models[pred_name(q)] = mdl.fit_pinball(spark, data, feature_cols, "y", q, quantile_params, f"{out}/{pred_name(q)}")
-        if with_mean:
-            models["pred_mean"] = mdl.fit_squared(spark, data, feature_cols, "y", mean_params, f"{out}/pred_mean")
-    finally:
-        data.unpersist()
-    return models
+    data = train.select(*feature_cols, F.col("y").cast("double").alias("y"))
+    fits = {pred_name(q): partial(mdl.fit_pinball, q=q, params=quantile_params) for q in quantiles}
+    if with_mean:
+        fits["pred_mean"] = partial(mdl.fit_squared, params=mean_params)
+    with ThreadPoolExecutor(len(fits)) as pool:
+        running = {name: pool.submit(fit, spark, data, feature_cols, "y", path=f"{out}/{name}") for name, fit in fits.items()}
+        return {name: fit.result() for name, fit in running.items()}
 
 
 def load_forecast_models(spark: SparkSession, out: str, names=("pred_q10", "pred_q50", "pred_q90", "pred_mean")):

@@ -15,7 +15,7 @@ from tillcast.operators import series as ser
 from tillcast.operators import training as trn
 from tillcast.plans.common import SERIES_KEYS, dense, table
 from tillcast.session import new_run_dir
-from tillcast.sources.tables import write_csv, write_table
+from tillcast.sources.tables import read_csv, write_csv, write_table
 
 K = SERIES_KEYS
 
@@ -58,8 +58,9 @@ def forecast_series(
     models = trn.train_forecast_models(spark, features, f"{out}/models", quantile_params=quantile_params, mean_params=mean_params)
     state = fc.forecast_state(series, keys, end_date=end_date)
     result = fc.recursive_forecast(state, keys, models, feature_day)
-    write_csv(result, f"{out}/forecast", [*keys, "ds"])
-    return spark.read.option("header", "true").schema(result.schema).csv(f"{out}/forecast")
+    write_table(result, f"{out}/forecast_rows")  # sorting reads its input twice
+    write_csv(spark.read.parquet(f"{out}/forecast_rows"), f"{out}/forecast", [*keys, "ds"])
+    return read_csv(spark, f"{out}/forecast", result.schema)
 
 
 def recursive_forecast_stub(spark: SparkSession, data_dir: str, horizon: int = 14, feature_day: str = "previous") -> DataFrame:
@@ -135,16 +136,18 @@ def backtest_rows(spark: SparkSession, data_dir: str, h: int, feature_day: str,
     series = dense(spark, data_dir)
     n = F.count(F.lit(1)).over(ser.series_group(K))
     pos = F.row_number().over(ser.series_window(K))
-    marked = series.withColumns({"_n": n, "_pos": pos}).where(F.col("_n") > 30 + h)
+    marked = series.withColumns({"_n": n, "_pos": pos})
     marked = marked.withColumn("_held", F.col("_pos") > F.col("_n") - h)
     marked = marked.withColumn("days_ahead", (F.col("_pos") - F.col("_n") + h).cast("int"))
-    write_table(marked.select(*K, "ds", "y", "_held", "days_ahead"), f"{out}/series")
+    write_table(marked.select(*K, "ds", "y", "_held", "days_ahead", "_n"), f"{out}/series")
     marked = spark.read.parquet(f"{out}/series")
     history = marked.where(~F.col("_held")).select(*K, "ds", "y")
     features = feat.forecast_features(history, K)
     write_table(features, f"{out}/features")
     models = trn.train_forecast_models(spark, spark.read.parquet(f"{out}/features"), f"{out}/models")
-    state = fc.forecast_state(history, K, horizon=h)
+    # Shorter series only help to train the models.
+    marked = marked.where(F.col("_n") > 30 + h)
+    state = fc.forecast_state(marked.where(~F.col("_held")).select(*K, "ds", "y"), K, horizon=h)
     preds = fc.recursive_forecast(state, K, models, feature_day)
     actual = marked.where(F.col("_held")).select(*K, "ds", "y", "days_ahead")
     return actual.join(preds, [*K, "ds"]).select(*K, "ds", "y", *fc.PRED_COLS, "days_ahead")

@@ -107,26 +107,29 @@ def spike_adjusted_training(
 
 
 def _baseline(spark: SparkSession, data_dir: str, shift: int, params: mdl.BoostParams, out: str | None) -> DataFrame:
+    """One model of how far a day lies above its series' mean train day; every test row is scored.
+
+    Each series has a test row, so the result has a row for each. Series without train
+    rows take the mean of all train rows.
+    """
     out = out or new_run_dir(spark, "baseline_model")
     split = ser.chronological_split(signed_sparse(spark, data_dir), K, 0.2)
     fit_on = None if shift == 0 else ~F.col("is_test")
     f = feat.baseline_features(split, K, shift=shift, fit_on=fit_on, carry=("is_test",))
     write_table(f, f"{out}/features")
     f = spark.read.parquet(f"{out}/features")
-    train = f.where(~F.col("is_test")).dropna(subset=feat.BASELINE_FEATURES)
-    model = mdl.fit_squared(spark, train, feat.BASELINE_FEATURES, "y", params, f"{out}/model", kind="baseline")
-    counts = f.groupBy(*K).agg(
-        F.count(F.when(~F.col("is_test"), 1)).alias("n_train"), F.count(F.when(F.col("is_test"), 1)).alias("n_all_test")
-    )
-    test = f.where(F.col("is_test")).dropna(subset=feat.BASELINE_FEATURES)
-    scored = mdl.score(test, {"prediction": model}, keep=[*K, "y"])
-    metrics = regression_metrics(scored, K, "y", "prediction")
-    return counts.join(metrics, K, "left").select(
-        *K,
-        F.col("n_train").cast("bigint"),
-        F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
-        "mae", "mse", "rmse", "r2",
-    )
+    train = f.where(~F.col("is_test"))
+    levels = train.groupBy(*K).agg(F.avg("y").alias("level"), F.count("*").alias("n_train"))
+    write_table(levels, f"{out}/levels")
+    levels, everything = spark.read.parquet(f"{out}/levels"), train.agg(F.avg("y")).first()[0]
+    left, right = f.alias("f"), levels.alias("l")
+    f = left.join(right, ser.keys_match(left, right, K), "left").select("f.*", F.coalesce("l.level", F.lit(everything)).alias("level"), F.coalesce("l.n_train", F.lit(0)).alias("n_train"))
+    above = f.where(~F.col("is_test")).withColumn("above", F.col("y") - F.col("level"))
+    model = mdl.fit_squared(spark, above, feat.BASELINE_FEATURES, "above", params, f"{out}/model", kind="baseline")
+    scored = mdl.score(f.where(F.col("is_test")), {"prediction": model}, keep=[*K, "y", "level", "n_train"])
+    scored = scored.withColumn("prediction", F.col("prediction") + F.col("level"))
+    metrics = regression_metrics(scored, [*K, "n_train"], "y", "prediction")
+    return metrics.select(*K, F.col("n_train").cast("bigint"), "n_test", "mae", "mse", "rmse", "r2")
 
 
 def baseline_training(spark: SparkSession, data_dir: str, params: mdl.BoostParams = mdl.QUICK_BASELINE, out: str | None = None) -> DataFrame:
@@ -134,7 +137,7 @@ def baseline_training(spark: SparkSession, data_dir: str, params: mdl.BoostParam
     return _baseline(spark, data_dir, 0, params, out)
 
 
-def baseline_training_no_leak(spark: SparkSession, data_dir: str, params: mdl.BoostParams = mdl.QUICK_BASELINE, out: str | None = None) -> DataFrame:
+def baseline_training_no_leak(spark: SparkSession, data_dir: str, params: mdl.BoostParams = mdl.HONEST_BASELINE, out: str | None = None) -> DataFrame:
     """The baseline with the current value kept out of its EWMA and differences, imputed from train rows."""
     return _baseline(spark, data_dir, 1, params, out)
 

@@ -10,12 +10,17 @@ points return the same ``(path, line_no, line)`` table:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINES_SCHEMA = "path STRING, line_no INT, line STRING"
 
 
+SCAN_TASKS_CONF = "tillcast.scan.tasks"
+
+
 def is_text_log(path: Column) -> Column:
     """True for paths ending in ``.txt`` compared without case (not ``.csv`` or ``.txt.bak``)."""
     return F.lower(path).endswith(".txt")
@@ -49,6 +54,22 @@ TEXT_TREE_OPTIONS = {
 }
 
 
+def relative_path(prefix: str):
+    """Path of a text source's row below ``prefix``, as it stands in the file system.
+
+    The source reports paths as URLs, with spaces and other characters encoded.
+    """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return _below(path, prefix)
+
+
+def _below(path, prefix: str):
+    # The text source writes file:///a where the file system writes file:/a.
+    path = F.regexp_replace(path, "^file:/+", "file:/")
+    prefix = re.sub("^file:/+", "file:/", prefix)
+    return F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+
+
 def file_lines(files: DataFrame, prefix: str) -> DataFrame:
     """``(path, line_no, line)`` from whole-file rows of the text source.
 
@@ -57,10 +78,8 @@ def file_lines(files: DataFrame, prefix: str) -> DataFrame:
     """
     value = F.col("value")
     parts = F.split(value, "\n", -1)
-    path = F.col("_metadata.file_path")
-    rel = F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
     lines = files.select(
-        rel.alias("path"),
+        relative_path(prefix).alias("path"),
         F.posexplode(parts).alias("pos", "line"),
         F.size(parts).alias("n_parts"),
         F.endswith(value, F.lit("\n")).alias("ends_nl"),
@@ -101,27 +120,24 @@ def log_lines_table(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         raise FileNotFoundError(f"line table does not exist: {path}")
     lines = spark.read.parquet(path).select("path", "line_no", "line")
-    out = fan_out(lines.where(is_text_log(F.col("path"))))
-    _require_rows(out, f"no line of a .txt file in {path}")
-    return out
+    lines = lines.where(is_text_log(F.col("path")))
+    _require_rows(lines, f"no line of a .txt file in {path}")
+    return spread(lines)
 
 
-def fan_out(df: DataFrame, column: str = "line") -> DataFrame:
-    """Spread a scan over all cores when its files give far fewer splits than cores.
+def spread(df: DataFrame, column: str = "line") -> DataFrame:
+    """Deal the rows to as many tasks as the setting ``tillcast.scan.tasks`` names, if it is set.
 
-    Line parsing is CPU-bound string work. A table that scans in at least half
-    as many splits as there are cores is returned unchanged, so a large table
-    is never shuffled for this. Otherwise the rows are spread round-robin and
-    ``column`` passes through a projection that reads ``spark_partition_id()``.
-    That projection is nondeterministic, so Catalyst keeps later per-line
-    filters (which parse the line) after the exchange, where all cores share
-    the parsing, instead of pushing them into the few scan tasks.
+    Parsing lines is string work for processors, and a small table in one file is read by
+    one task. A session that reads such tables can ask for more. Without the setting rows
+    stay where they are read. ``column`` passes through a projection that reads
+    ``spark_partition_id()``, so later filters that parse it stay behind the exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 > cores:
+    tasks = df.sparkSession.conf.get(SCAN_TASKS_CONF, None)
+    if tasks is None:
         return df
     held = F.when(F.spark_partition_id() >= 0, F.col(column))
-    return df.repartition(cores).withColumn(column, held)
+    return df.repartition(int(tasks)).withColumn(column, held)
 
 
 def _require_rows(df: DataFrame, message: str) -> None:
@@ -139,9 +155,7 @@ def listed_files(spark: SparkSession, root: str) -> DataFrame:
         .option("pathGlobFilter", "*.[tT][xX][tT]")
         .load(root)
         .select(
-            F.when(F.startswith("path", F.lit(prefix)), F.substring("path", len(prefix) + 1, 1 << 30))
-            .otherwise(F.col("path"))
-            .alias("path"),
+            _below(F.col("path"), prefix).alias("path"),
             F.col("length").alias("size_bytes"),
         )
     )
@@ -151,10 +165,7 @@ def unreadable_files(spark: SparkSession, root: str) -> DataFrame:
     """Files of the listing that the text reader skipped as unreadable."""
     raw = spark.read.format("text").options(**TEXT_TREE_OPTIONS).load(root)
     prefix = qualified_uri(spark, root) + "/"
-    path = F.col("_metadata.file_path")
-    read = raw.select(
-        F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path).alias("path")
-    ).distinct()
+    read = raw.select(relative_path(prefix).alias("path")).distinct()
     return listed_files(spark, root).select("path").join(read, "path", "left_anti")
 
 

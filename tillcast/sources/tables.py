@@ -22,8 +22,13 @@ def write_csv(df: DataFrame, out: str, order_by: list[str]) -> None:
     df.orderBy(*order_by).write.mode("overwrite").option("header", "true").csv(out)
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A CSV folder that ``write_csv`` wrote; empty text stays empty text.
+
+    The null marker is a comma, which stands for no value here, so a quoted empty field
+    is not taken for null.
+    """
+    return spark.read.option("header", "true").option("nullValue", ",").schema(schema).csv(path)
 
 
 def write_ledger_csv(ledger: DataFrame, out: str, keys: list[str] | None = None) -> None:
