@@ -164,7 +164,8 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataF
     texts = _distinct_texts(docs, text, length)
     segments = stored(texts.select("copy", (F.col("copies") > 1).alias("copied"), F.inline(_segmenter(length)("text"))), "segments")
     shared = segments.groupBy("anchor").agg(F.count("*").alias("n"), F.max("copied").alias("any_copied")).where("n > 1 or any_copied").select("anchor")
-    segments = stored(segments.join(shared, "anchor"), "shared-segments")
+    # Stored first, so that a join with a frequent anchor can still be split.
+    segments = stored(segments.join(stored(shared, "shared-anchors"), "anchor"), "shared-segments")
 
     at = F.struct("copy", "start", "windows")
     distinct = segments.groupBy("anchor", "segment").agg(F.min(at).alias("at"), (F.max("copied") | (F.count("*") > 1)).alias("copied"))
