@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillcast.operators import incremental as inc
@@ -25,3 +26,17 @@ def test_merge_equals_rebuild(spark, scratch):
     assert once == twice == sorted(tuple(r) for r in full.collect())
     k = {r.ds: r.y for r in inc.read_series(spark, scratch).where(F.col("sku") == "k").where(F.col("store") == "s").collect()}
     assert k[dt.date(2024, 1, 1)] == 4 and k[dt.date(2024, 1, 10)] == 5 and len(k) == 10
+
+
+def test_failed_merge_changes_nothing_and_can_run_again(spark, scratch, monkeypatch):
+    first = [("a.txt", 1, "s", "k", "05/01/2024", "2"), ("a.txt", 2, "s", "j", "05/01/2024", "3"), ("b.txt", 1, "s", "j", "06/01/2024", "1")]
+    corrected = [("a.txt", 1, "s", "k", "05/01/2024", "7")]
+    read = lambda: sorted((r.sku, r.ds.day, r.y) for r in inc.read_series(spark, scratch).collect())
+    inc.merge_files(spark, scratch, ledger(spark, first))
+    with monkeypatch.context() as m:
+        m.setattr(ser, "fill_calendar", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            inc.merge_files(spark, scratch, ledger(spark, corrected))
+    assert read() == [("j", 5, 3), ("j", 6, 1), ("k", 5, 2)]
+    inc.merge_files(spark, scratch, ledger(spark, corrected))
+    assert read() == [("j", 6, 1), ("k", 5, 7)]

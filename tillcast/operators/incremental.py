@@ -1,20 +1,24 @@
 """Merging newly arrived log files into stored daily series.
 
-The store keeps two tables, both partitioned by a hash bucket of the series
-key so a merge rewrites only the buckets it touches:
+A merge only adds rows to the store, all under the merge's number, and readers take the
+latest. The store's tables are:
 
+* ``files``: ``(path)``, the merged files, also those without ledger rows.
 * ``contributions``: ``(store, sku, ds, path, y)``, each file's daily sums.
-* ``series``: the dense daily series, rebuilt from the contributions of the
-  series a merge touched.
-
-A merge replaces the contributions of the files it is given (it never adds
-to them), then recomputes the dense rows of every series those files touch.
-Running it twice on the same files, or again after a crash half-way,
-therefore gives the same tables, equal to a full rebuild.
+* ``touched``: ``(store, sku)``, the series that gained or lost contributions.
+* ``series``: ``(store, sku, ds, y)``, the dense daily series of those, rebuilt.
+* ``merges``: one row per finished merge. Rows of other merges are ignored, so a merge
+  that fails changes nothing and can be run again.
+
+The contributions of a file replace those of its earlier merges. Running a merge twice
+therefore gives the same series, equal to a full rebuild. Merges into one store must run
+one after another.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +27,6 @@ from tillcast.operators import series as ser
 from tillcast.sources.logs import path_exists
 
 KEYS = ["store", "sku"]
-BUCKETS = 64
-
-
-def _bucket(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
 def file_contributions(ledger: DataFrame, keys: list[str] = KEYS) -> DataFrame:
@@ -36,59 +35,43 @@ def file_contributions(ledger: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return recs.where(F.col("ds").isNotNull()).groupBy(*keys, "ds", "path").agg(F.sum("y").cast("bigint").alias("y"))
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    df.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-
-
-def _marked(df: DataFrame, touched: DataFrame) -> DataFrame:
-    """Add a row without a day for each touched series.
-
-    Only buckets that have rows are overwritten, so one that loses its last day needs a row.
-    """
-    return df.where(F.col("ds").isNotNull()).unionByName(touched, allowMissingColumns=True)
+def _current(spark: SparkSession, store: str, name: str, log: str, by: list[str]) -> DataFrame:
+    """Rows of the table ``name`` from the last finished merge that ``log`` lists for them."""
+    finished = spark.read.parquet(f"{store}/merges")
+    listed = spark.read.parquet(f"{store}/{log}").join(finished, "merge", "left_semi")
+    last = listed.groupBy(*by).agg(F.max("merge").alias("merge"))
+    return spark.read.parquet(f"{store}/{name}").join(last, [*by, "merge"], "left_semi").drop("merge")
 
 
-def merge_files(spark: SparkSession, store: str, ledger: DataFrame, keys: list[str] = KEYS, buckets: int = BUCKETS, files: DataFrame | None = None) -> DataFrame:
+def merge_files(spark: SparkSession, store: str, ledger: DataFrame, keys: list[str] = KEYS, files: DataFrame | None = None) -> DataFrame:
     """Merge the ledger rows of some files into the store at ``store``; returns the touched series keys.
 
     ``files`` lists the merged files (``path``); by default those with ledger rows. Name them
     when a delivered file may have no rows left.
     """
-    from tillcast.session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    contrib_path, series_path = f"{store}/contributions", f"{store}/series"
-    new = file_contributions(ledger, keys).withColumn("bucket", _bucket(keys, buckets)).checkpoint()
-    paths = (ledger if files is None else files).select("path").distinct()
-    touched = new.select(*keys, "bucket")
-    if path_exists(spark, contrib_path):
+    number, known = time.time_ns(), path_exists(spark, f"{store}/merges")
+    if known:
+        number = max(number, 1 + spark.read.parquet(f"{store}/merges").agg(F.max("merge")).first()[0])
+
+    def add(df: DataFrame, name: str) -> DataFrame:
+        df.withColumn("merge", F.lit(number)).write.mode("append").parquet(f"{store}/{name}")
+        return spark.read.parquet(f"{store}/{name}").where(F.col("merge") == number).drop("merge")
+
+    paths = add((ledger if files is None else files).select("path").distinct(), "files")
+    contributions = add(file_contributions(ledger, keys), "contributions")
+    touched = contributions.select(*keys)
+    if known:
+        old = _current(spark, store, "contributions", "files", ["path"])
         # A corrected file may have lost series that it held before.
-        touched = touched.unionByName(spark.read.parquet(contrib_path).join(paths, "path", "left_semi").select(*keys, "bucket"))
-    touched = touched.distinct().checkpoint()
-    tb = [r.bucket for r in touched.select("bucket").distinct().collect()]
-    if not tb:
-        return touched.select(*keys)
-    if path_exists(spark, contrib_path):
-        old = spark.read.parquet(contrib_path).where(F.col("bucket").isin(tb))
-        # Files of this merge replace whatever they contributed before.
-        kept = old.join(paths, "path", "left_anti")
-        contrib = kept.unionByName(new.select(*old.columns))
-    else:
-        contrib = new
-    _overwrite_buckets(_marked(contrib, touched), contrib_path)
-    contrib = spark.read.parquet(contrib_path).where(F.col("bucket").isin(tb))
-    affected = contrib.where(F.col("ds").isNotNull()).join(touched, [*keys, "bucket"], "left_semi")
-    daily = affected.groupBy(*keys, "ds").agg(F.sum("y").cast("bigint").alias("y"))
-    rebuilt = ser.fill_calendar(daily, keys).withColumn("bucket", _bucket(keys, buckets))
-    if path_exists(spark, series_path):
-        old_series = spark.read.parquet(series_path).where(F.col("bucket").isin(tb))
-        others = old_series.join(touched, [*keys, "bucket"], "left_anti")
-        merged = others.unionByName(rebuilt.select(*old_series.columns))
-    else:
-        merged = rebuilt
-    _overwrite_buckets(_marked(merged, touched), series_path)
-    return touched.select(*keys)
+        touched = touched.unionByName(old.join(paths, "path", "left_semi").select(*keys))
+        contributions = contributions.unionByName(old.join(paths, "path", "left_anti"))
+    touched = add(touched.distinct(), "touched")
+    daily = contributions.join(touched, keys, "left_semi").groupBy(*keys, "ds").agg(F.sum("y").cast("bigint").alias("y"))
+    add(ser.fill_calendar(daily, keys), "series")
+    add(spark.range(0, 1, 1, 1).select(), "merges")
+    return touched
 
 
 def read_series(spark: SparkSession, store: str, keys: list[str] = KEYS) -> DataFrame:
-    return spark.read.parquet(f"{store}/series").where(F.col("ds").isNotNull()).select(*keys, "ds", "y")
+    """The dense daily series after the last finished merge."""
+    return _current(spark, store, "series", "touched", keys).select(*keys, "ds", "y")
