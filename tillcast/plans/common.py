@@ -32,6 +32,11 @@ def dense(spark: SparkSession, data_dir: str, keys=None) -> DataFrame:
     return ser.dense_series(recs, keys)
 
 
+def observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of ``dense`` that have ledger rows, for reports that zero days can't change."""
+    return ser.daily_totals(led.forecast_records(ledger_rows(spark, data_dir), SERIES_KEYS), SERIES_KEYS)
+
+
 def signed_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed days with signed sums, lenient dates: the baseline model's input."""
     recs = led.baseline_records(ledger_rows(spark, data_dir), SERIES_KEYS)

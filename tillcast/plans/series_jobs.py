@@ -10,7 +10,7 @@ from tillcast.operators import features as feat
 from tillcast.operators import ledger as led
 from tillcast.operators import series as ser
 from tillcast.operators import windows as win
-from tillcast.plans.common import SERIES_KEYS, dense, ledger_rows, month_start, signed_sparse, table
+from tillcast.plans.common import SERIES_KEYS, dense, ledger_rows, month_start, observed, signed_sparse, table
 from tillcast.session import new_run_dir
 from tillcast.sources.tables import write_table
 
@@ -99,7 +99,7 @@ def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_skus_per_store(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` skus with the largest total per store, ties by sku."""
-    totals = dense(spark, data_dir).groupBy(*K).agg(F.sum("y").cast("bigint").alias("total"))
+    totals = observed(spark, data_dir).groupBy(*K).agg(F.sum("y").cast("bigint").alias("total"))
     w = Window.partitionBy("store").orderBy(F.col("total").desc(), F.col("sku").asc())
     ranked = totals.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("store", "rank", "sku", "total")
@@ -130,7 +130,7 @@ def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_skus(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Approximate count of distinct skus sold per store and month (HyperLogLog++)."""
-    d = dense(spark, data_dir).where(F.col("y") > 0).withColumn("month", month_start(F.col("ds")))
+    d = observed(spark, data_dir).where(F.col("y") > 0).withColumn("month", month_start(F.col("ds")))
     return d.groupBy("store", "month").agg(F.approx_count_distinct("sku", rsd).cast("bigint").alias("skus"))
 
 
