@@ -92,6 +92,32 @@ def store_forecast(spark: SparkSession, data_dir: str, end_date: dt.date = ser.D
     return forecast_series(spark, dense(spark, data_dir, ["store"]), ["store"], out, end_date, feature_day)
 
 
+def compare_levels(stores: DataFrame, skus: DataFrame) -> DataFrame:
+    """Each store forecast next to the sum of its products' forecasts of that day.
+
+    Gaps are the products' sum minus the store's value, null where no product has a forecast.
+    """
+    sums = skus.groupBy("store", "ds").agg(F.count(F.lit(1)).alias("skus"), F.sum("pred_q50").alias("skus_q50"), F.sum("pred_mean").alias("skus_mean"))
+    return stores.join(sums, ["store", "ds"], "left").select(
+        "store",
+        "ds",
+        F.coalesce("skus", F.lit(0)).cast("bigint").alias("skus"),
+        F.col("pred_q50").alias("store_q50"),
+        "skus_q50",
+        (F.col("skus_q50") - F.col("pred_q50")).alias("gap_q50"),
+        F.col("pred_mean").alias("store_mean"),
+        "skus_mean",
+        (F.col("skus_mean") - F.col("pred_mean")).alias("gap_mean"),
+    )
+
+
+def store_sku_coherence(spark: SparkSession, data_dir: str, end_date: dt.date = ser.DEFAULT_END_DATE, feature_day: str = "previous", out: str | None = None) -> DataFrame:
+    """How far the forecasts of stores and of their products disagree, per store and day."""
+    out = out or new_run_dir(spark, "coherence")
+    stores = store_forecast(spark, data_dir, end_date, feature_day, f"{out}/stores")
+    return compare_levels(stores, forecast_job(spark, data_dir, end_date, feature_day, f"{out}/skus"))
+
+
 def forecast_for_requests(spark: SparkSession, data_dir: str, feature_day: str = "previous", out: str | None = None) -> DataFrame:
     """Daily forecasts answering each request up to its own end date.
 
