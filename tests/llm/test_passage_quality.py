@@ -36,6 +36,13 @@ def test_finds_a_bad_passage_in_texts_it_has_not_seen(documents, prose):
     assert np.mean([(r["score"] >= 0.5) == (r["doc_id"] % 3 != 0) for r in scored]) > 0.97
 
 
+def test_passages_of_long_texts_are_as_short_as_others(prose):
+    long = prose(1, 20_000)
+    encoded = [pq.encode(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())]))[0] for t in (long, " ".join(long.split(" ")[:320]))]
+    assert [len(e) for e in encoded] == [625, 10]
+    assert np.array_equal(encoded[0][:9], encoded[1][:9])
+
+
 def test_odd_tables(spark, documents, prose):
     docs = documents([None, "", " \n", "one", prose(1, 30_000)])
     model = pq.fit_quality(docs, spark.createDataFrame([(None, 1), (1, None)], "doc_id long, quality int"))

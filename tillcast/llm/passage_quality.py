@@ -13,7 +13,7 @@ from pyspark.sql.functions import arrow_udf
 from tillcast.llm import textblocks as tb
 
 PASSAGE_WORDS = 32
-MAX_PASSAGES = 256
+MAX_FITTED = 256  # passages of a text that reach the driver
 HIDDEN = 12
 _MARKS = [b for b in range(33, 127) if not chr(b).isalnum()]
 _KIND = np.full(256, 4)  # bytes of characters beyond ASCII
@@ -25,18 +25,18 @@ _KIND[_MARKS] = 5 + np.arange(len(_MARKS))
 FEATURES = 5 + len(_MARKS) + 3
 
 
-def encode(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def encode(data: np.ndarray, bounds: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Features of every passage, and the number of the text that it belongs to.
 
-    A passage has ``PASSAGE_WORDS`` words, or more in a text that would have over
-    ``MAX_PASSAGES``. A text without words has one passage of zeros. Features are shares
+    A passage has ``PASSAGE_WORDS`` words, or more in a text that would have over ``most``
+    passages, if that is given. A text without words has one passage of zeros. Features are shares
     of letters, digits, space and each mark among its bytes, and of short, long and
     repeated words.
     """
     n_texts = len(bounds) - 1
     start, end, owner = tb.words(data, bounds)
     n_words = np.bincount(owner, minlength=n_texts)
-    size = np.maximum(PASSAGE_WORDS, -(-n_words // MAX_PASSAGES))
+    size = np.maximum(PASSAGE_WORDS, -(-n_words // most) if most else 0 * n_words)
     per_text = np.maximum(1, -(-n_words // size))
     text = np.repeat(np.arange(n_texts), per_text)
     out = np.zeros((len(text), FEATURES), np.float32)
@@ -110,7 +110,7 @@ class PassageModel:
 def _encoder() -> Callable[[Column], Column]:
     @arrow_udf("binary")
     def features(text: pa.Array) -> pa.Array:
-        found = [encode(data, bounds) for _, data, bounds in tb.blocks(text)]
+        found = [encode(data, bounds, MAX_FITTED) for _, data, bounds in tb.blocks(text)]
         return pa.array([f[np.searchsorted(of, i) : np.searchsorted(of, i, "right")].tobytes() for f, of in found for i in range(of[-1] + 1)], pa.binary())
 
     return features
@@ -128,7 +128,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", text
     """Learn from the texts of labelled documents what marks those with label 1.
 
     Of the ``labels`` (one row per key) at most ``max_labels`` are used, chosen by a hash of
-    the key; this bounds what reaches the driver. Rows with a null key or label are ignored.
+    the key, with longer passages in texts that would have over ``MAX_FITTED``; this bounds
+    what reaches the driver. Rows with a null key or label are ignored.
     Without any labels every text scores 0.5.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).cast("double").alias("_label"))
@@ -147,7 +148,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", text
 def score_quality(docs: DataFrame, model: PassageModel, text: str = "text") -> DataFrame:
     """Add ``score``, the chance of label 1, from 0 to 1.
 
-    Every word of a text lies in one of its passages. Null and empty texts are scored as a
+    Every word of a text lies in one of its passages, which are equally short in texts of
+    any length. Null and empty texts are scored as a
     passage without words. Repeated rows get equal scores. An empty table gives an empty one.
     An input column named ``score`` is replaced.
     """
