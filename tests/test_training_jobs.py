@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -53,6 +54,14 @@ def test_baseline_beats_the_mean(spark, data_root, scratch, job, beats):
     assert rmse < test.agg(F.sqrt(F.avg((F.col("y") - F.coalesce("m", F.lit(overall))) ** 2))).first()[0]
 
 
+def test_baseline_boosts_until_its_error_levels_off(spark, data_root):
+    def rmse(params):
+        found = model_jobs.baseline_training(spark, os.path.join(data_root, "sf0.01"), params)
+        return found.agg(F.sqrt(F.sum(F.col("mse") * F.col("n_test")) / F.sum("n_test"))).first()[0]
+
+    assert rmse(mdl.QUICK_BASELINE) < 0.9 * rmse(replace(mdl.QUICK_BASELINE, rounds=12))
+
+
 def test_mean_model_beats_the_constant(spark, data_root):
     found = model_jobs.mean_model_training(spark, os.path.join(data_root, "sf0.01")).first()
     assert found["rmse_model"] < found["rmse_constant"]

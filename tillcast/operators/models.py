@@ -47,10 +47,11 @@ class BoostParams:
     l2: float = 200.0  # squared loss: added to the row count of a leaf, which shrinks small leaves
 
 
-# Small settings for routine runs and tests.
-QUICK_QUANTILE = BoostParams(rounds=10, learning_rate=0.3, max_depth=5, min_instances=15)
+# Settings for routine runs. They stop where more rounds no longer lower the loss on later
+# days than those trained on.
+QUICK_QUANTILE = BoostParams(rounds=15, learning_rate=0.3, max_depth=5, min_instances=15)
 QUICK_MEAN = BoostParams(rounds=12, learning_rate=0.2, max_depth=4, min_instances=30)
-QUICK_BASELINE = BoostParams(rounds=12, learning_rate=0.3, max_depth=5, min_instances=20)
+QUICK_BASELINE = BoostParams(rounds=80, learning_rate=0.3, max_depth=5, min_instances=20)
 # Without the current value in its features a baseline has little to go by beyond the
 # level of the series, and rare huge amounts mislead small leaves.
 HONEST_BASELINE = BoostParams(rounds=12, learning_rate=0.3, max_depth=3, min_instances=1000, l2=20_000)
