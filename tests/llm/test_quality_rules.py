@@ -25,7 +25,7 @@ def measures(text):
 
 
 def test_measures_equal_plain_python(documents, prose):
-    texts = [None, "", " ", "\n", "a", "a\n\na\n a\nb", "x y z " * 40, "\n\nx y\n\nx y", "#a|é\v日本 <b>\x0c&", "a b c a b c", "a\r\na\r\n", prose(1, 20_000)]
+    texts = [None, "", " ", "\n", "a", "a\n\na\n a\nb", "x y z " * 40, "\n\nx y\n\nx y", "\nA\nA", "#a|é\v日本 <b>\x0c&", "a b c a b c", "a\r\na\r\n", prose(1, 20_000)]
     texts += [prose(i, i).replace(" the", "\n") for i in range(60, 90)]
     for r in judge_quality(documents(texts)).collect():
         found = tuple(r[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))

@@ -51,9 +51,10 @@ def measure(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     for i in range(3):
         covered[at[again] + i] = True
 
-    line_end = np.union1d(np.flatnonzero(data == 10), bounds[1:])
-    line_start = np.concatenate([[0], line_end[:-1]])
-    line_start += (line_start < len(data)) & (data[np.minimum(line_start, len(data) - 1)] == 10) & ~np.isin(line_start, bounds[:-1])
+    line_start = np.union1d(np.flatnonzero(data == 10) + 1, bounds[:-1])
+    line_start = line_start[line_start < len(data)]
+    line_end = np.append(line_start[1:], len(data))
+    line_end -= data[line_end - 1] == 10
     worded = np.searchsorted(start, line_end) > np.searchsorted(start, line_start)
     line_start, line_end = line_start[worded], line_end[worded]
     line_owner = np.searchsorted(bounds, line_start, "right") - 1
