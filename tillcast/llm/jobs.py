@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of Parquet tables, each returning one DataFrame.
 
 ``documents`` has doc_id, text, lang, source and n_chars; ``labels`` has doc_id and quality;
-``pages`` has page_id and url; ``embeddings`` has vec_id and embedding.
+``pages`` has page_id and url; ``embeddings`` has vec_id, embedding and label.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.hard_negatives import hard_negatives
 from tillcast.llm.mixing import plan_mix
 from tillcast.llm.near_duplicates import near_duplicates
 from tillcast.llm.packing import pack
@@ -70,6 +71,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_scores(vectors, F.col("vec_id") % 20 == 0)
 
 
+def negatives_below_positives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh row counts with the label after its own."""
+    vectors = table(spark, data_dir, "embeddings")
+    relabelled = vectors.withColumn("label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives(relabelled, F.col("vec_id") % 50 == 0)
+
+
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every line of every document."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
