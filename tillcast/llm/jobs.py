@@ -16,8 +16,10 @@ from tillcast.llm.mixing import plan_mix
 from tillcast.llm.near_duplicates import near_duplicates
 from tillcast.llm.packing import pack
 from tillcast.llm.passage_quality import fit_quality, score_quality
+from tillcast.llm.phrases import collocations
 from tillcast.llm.quality_rules import judge_quality
 from tillcast.llm.repeated_passages import cut_repeats
+from tillcast.llm.seen_passages import cut_seen
 from tillcast.llm.store import text_key
 from tillcast.llm.token_counts import section_tokens
 from tillcast.llm.url_rules import judge_urls, rule_table
@@ -99,3 +101,14 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group and number of near-duplicates of every document."""
     return near_duplicates(table(spark, data_dir, "documents")).select("doc_id", "class_id", "links")
+
+
+def words_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when passages of 13 words that earlier documents hold are removed."""
+    cut = cut_seen(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations(table(spark, data_dir, "documents"))

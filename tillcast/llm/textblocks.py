@@ -93,3 +93,11 @@ def windows(hashes: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarra
         out = out * np.uint64(_BASE) + hashes[i : i + n]
     at = np.flatnonzero(owner[:n] == owner[size - 1 :])
     return mix(out[at]), at
+
+
+def slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The bytes from each ``start`` up to its ``end``, as a binary column."""
+    size = end - start
+    ends = np.concatenate([[0], np.cumsum(size)])
+    taken = data[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
+    return pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(taken)])
