@@ -61,7 +61,7 @@ def test_factors_cross_from_one_source_to_the_next():
 def test_filter_holds_what_was_added(spark):
     hashes = spark.range(1000).select(F.xxhash64("id").alias("hash"))
     first, others = (np.array([r["hash"] for r in d.collect()]).view(np.uint64) for d in (hashes.limit(500), hashes.offset(500)))
-    some = HashFilter(20).add(hashes.limit(500), "hash")
+    some = HashFilter().add(hashes.limit(500), "hash")
     both = some.add(hashes.offset(500), "hash")
-    assert some.holds(first).all() and some.holds(others).mean() < 0.01
+    assert some.holds(first).all() and some.holds(others).mean() < 0.1
     assert both.holds(first).all() and both.holds(others).all()

@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tillcast.llm import textblocks as tb
-from tillcast.llm.hash_filter import HashFilter
+from tillcast.llm.hash_filter import HashFilter, shipped
 from tillcast.llm.store import stored
 
 SAMPLE = 1 / 8
@@ -51,9 +52,11 @@ def _blocks(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple]:
             yield batch.slice(row, len(bounds) - 1), *_phrases(data, bounds, seed[row : row + len(bounds) - 1], longest)
 
 
-def _count(texts: DataFrame, longest: int, proposed: HashFilter, before: HashFilter | None = None, shortest: int = 1) -> DataFrame:
-    """Occurrences of all phrases that ``proposed`` admits, but for those that ``before`` did."""
-    sent = texts.sparkSession.sparkContext.broadcast((proposed, before))
+def _count(texts: DataFrame, longest: int, least: int, proposed: HashFilter, before: HashFilter | None = None, shortest: int = 1) -> DataFrame:
+    """Phrases with ``least`` occurrences or more, of all that ``proposed`` admits and ``before`` did not.
+
+    ``known`` tells if a phrase was proposed itself.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         proposed, before = sent.value
@@ -65,36 +68,35 @@ def _count(texts: DataFrame, longest: int, proposed: HashFilter, before: HashFil
                 found, n = np.unique(name[ok], return_counts=True)
                 yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(np.full(len(n), size)), pa.array(n)], ["name", "size", "n"])
 
-    return texts.mapInArrow(count, "name long, size long, n long").groupBy("name", "size").agg(F.sum("n").alias("n"))
+    with shipped(texts.sparkSession, (proposed, before)) as sent:
+        counted = texts.mapInArrow(count, "name long, size long, n long").groupBy("name", "size").agg(F.sum("n").alias("n"))
+        return stored(counted.where(F.col("n") >= least).withColumn("known", _known(sent)("name")), "frequent-phrases")
 
 
-def _unknown(sent) -> Callable[[Column], Column]:
+def _known(sent: Broadcast) -> Callable[[Column], Column]:
     @arrow_udf("boolean")
-    def unknown(name: pa.Array) -> pa.Array:
-        return pa.array(~sent.value.holds(name.to_numpy().view(np.uint64)))
+    def known(name: pa.Array) -> pa.Array:
+        return pa.array(sent.value[0].holds(name.to_numpy().view(np.uint64)))
 
-    return unknown
+    return known
 
 
 def _propose(sample: DataFrame, longest: int, least: int) -> HashFilter:
     """Phrases that occur ``least`` times in the sample, found length by length."""
     proposed = HashFilter()
     for size in range(1, longest):
-        counted = _count(sample, size, proposed, shortest=size).where(F.col("n") >= least)
-        proposed = proposed.add(counted, "name")
+        proposed = proposed.add(_count(sample, size, least, proposed, shortest=size), "name")
     return proposed
 
 
 def _frequent_names(texts: DataFrame, longest: int, least: int, sample: float) -> HashFilter:
     """A filter that holds the name of every phrase of ``least`` or more occurrences."""
-    spark, before = texts.sparkSession, None
-    proposed = _propose(texts.sample(sample, seed=11), longest, max(2, int(least * sample / 2)))
+    proposed, before = _propose(texts.sample(sample, seed=11), longest, max(2, int(least * sample / 2))), None
     frequent = HashFilter()
     while True:
-        counted = stored(_count(texts, longest, proposed, before).where(F.col("n") >= least), "frequent-phrases")
+        counted = _count(texts, longest, least, proposed, before)
         frequent = frequent.add(counted, "name")
-        unknown = _unknown(spark.sparkContext.broadcast(proposed))
-        missed = counted.where((F.col("size") < longest) & unknown("name"))
+        missed = counted.where((F.col("size") < longest) & ~F.col("known"))
         if missed.isEmpty():
             return frequent
         before, proposed = proposed, proposed.add(missed, "name")
@@ -113,11 +115,10 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", lo
     not depend on the sample. These passes count 64-bit names, which no phrase can have
     fewer of than occurrences; a last pass counts the phrases themselves.
 
-    What to count is told by a filter of fixed size. If the corpus outgrows it, more rare
+    What to count is told by a filter of bounded size. If the corpus outgrows it, more rare
     phrases are counted along, and the result stays the same.
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("seed", F.xxhash64("lang"))
-    sent = docs.sparkSession.sparkContext.broadcast(_frequent_names(texts, longest, least, sample))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, start, end, owner, names, inside in _blocks(batches, longest):
@@ -134,8 +135,9 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", lo
                 phrase = tb.slices(letters, at[first], at[first + size] - 1).cast(pa.binary()).cast(pa.string())
                 yield pa.record_batch([rows["lang"].take(pa.array(owner[first])), phrase, pa.array(np.full(len(n), size)), pa.array(n)], ["lang", "phrase", "size", "n"])
 
-    counted = texts.mapInArrow(spell, "lang string, phrase string, size long, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-    return counted.where((F.col("n") >= least) | (F.col("size") == 0))
+    with shipped(docs.sparkSession, _frequent_names(texts, longest, least, sample)) as sent:
+        counted = texts.mapInArrow(spell, "lang string, phrase string, size long, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+        return stored(counted.where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
 
 
 def _parts(longest: int) -> Column:
@@ -159,7 +161,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     separated by spaces and tabs. Null texts are empty, and texts of a null language belong
     to ``und``. Repeated rows count each time. An empty table gives an empty one.
     """
-    known = stored(frequent_phrases(docs, text, lang, longest, least, sample), "phrases")
+    known = frequent_phrases(docs, text, lang, longest, least, sample)
     exact = lambda factor, n: F.lit(factor).cast("decimal(10,0)") * F.col(n).cast("decimal(20,0)")
     candidates = known.where("size > 1").withColumnRenamed("n", "a")
     around = candidates.where("size > 2").select("lang", "a", _parts(longest).alias("phrase")).groupBy("lang", "phrase").agg(F.max("a").alias("longer"))

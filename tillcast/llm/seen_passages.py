@@ -7,12 +7,13 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tillcast.llm import textblocks as tb
-from tillcast.llm.hash_filter import HashFilter
+from tillcast.llm.hash_filter import HashFilter, shipped
 from tillcast.llm.store import stored
 
 GRAM = 5
@@ -55,9 +56,17 @@ def _runs(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray,
 
 
 def _anchors(size: int) -> Callable[[Column], Column]:
+    """The distinct anchors of each text."""
+
     @arrow_udf("array<long>")
     def anchors(text: pa.Array) -> pa.Array:
-        found = [(row + of, anchor) for row, data, bounds in tb.blocks(text) for of, anchor, *_ in [_runs(data, bounds, size)]]
+        found = []
+        for row, data, bounds in tb.blocks(text):
+            of, anchor, *_ = _runs(data, bounds, size)
+            order = np.lexsort((anchor, of))
+            of, anchor = of[order], anchor[order]
+            new = np.append(True, (of[1:] != of[:-1]) | (anchor[1:] != anchor[:-1]))[: len(of)]
+            found.append((row + of[new], anchor[new]))
         owner, anchor = (np.concatenate(x) for x in zip((np.zeros(0, np.int64), np.zeros(0, np.uint64)), *found, strict=True))
         ends = np.searchsorted(owner, np.arange(len(text) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(anchor.view(np.int64)))
@@ -65,21 +74,40 @@ def _anchors(size: int) -> Callable[[Column], Column]:
     return anchors
 
 
-def _shared_runs(size: int, shared) -> Callable[[Column], Column]:
-    """Runs whose anchor is in the broadcast filter ``shared``, with their words."""
+def _shared_runs(size: int, shared: Broadcast) -> Callable[[Column], Column]:
+    """Runs whose anchor is in the filter ``shared``."""
 
-    @arrow_udf("array<struct<anchor:long,run:long,start:int,windows:int,piece:binary>>")
+    @arrow_udf("array<struct<anchor:long,run:long,start:int,windows:int>>")
     def runs(text: pa.Array) -> pa.Array:
-        found, pieces = [(np.zeros(0, np.int64), *(np.zeros(0, np.uint64),) * 2, *(np.zeros(0, np.int64),) * 2)], [pa.array([], pa.large_binary())]
+        found = [(np.zeros(0, np.int64), *(np.zeros(0, np.uint64),) * 2, *(np.zeros(0, np.int64),) * 2)]
         for row, data, bounds in tb.blocks(text):
-            of, anchor, run, start, count, at, end = _runs(data, bounds, size)
+            of, anchor, run, start, count, *_ = _runs(data, bounds, size)
             keep = shared.value.holds(anchor)
             found.append((row + of[keep], anchor[keep], run[keep], start[keep], count[keep]))
-            pieces.append(tb.slices(data, at[keep], end[keep]))
         owner, anchor, run, start, count = (np.concatenate(x) for x in zip(*found, strict=True))
         ends = np.searchsorted(owner, np.arange(len(text) + 1)).astype(np.int32)
-        items = [pa.array(anchor.view(np.int64)), pa.array(run.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.concat_arrays(pieces).cast(pa.binary())]
-        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(items, ["anchor", "run", "start", "windows", "piece"]))
+        items = [pa.array(anchor.view(np.int64)), pa.array(run.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(items, ["anchor", "run", "start", "windows"]))
+
+    return runs
+
+
+def _spelled_runs(size: int, wanted: Broadcast) -> Callable[[Column], Column]:
+    """The words of runs whose digest is in the filter ``wanted``, each once among nearby texts."""
+
+    @arrow_udf("array<struct<anchor:long,run:long,piece:binary>>")
+    def runs(text: pa.Array) -> pa.Array:
+        found, pieces = [(np.zeros(0, np.int64), *(np.zeros(0, np.uint64),) * 2)], [pa.array([], pa.large_binary())]
+        for row, data, bounds in tb.blocks(text):
+            of, anchor, run, _, _, start, end = _runs(data, bounds, size)
+            keep = np.sort(np.unique(run, return_index=True)[1])
+            keep = keep[wanted.value.holds(run[keep])]
+            found.append((row + of[keep], anchor[keep], run[keep]))
+            pieces.append(tb.slices(data, start[keep], end[keep]))
+        owner, anchor, run = (np.concatenate(x) for x in zip(*found, strict=True))
+        ends = np.searchsorted(owner, np.arange(len(text) + 1)).astype(np.int32)
+        items = [pa.array(anchor.view(np.int64)), pa.array(run.view(np.int64)), pa.concat_arrays(pieces).cast(pa.binary())]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(items, ["anchor", "run", "piece"]))
 
     return runs
 
@@ -137,7 +165,7 @@ def _parser(size: int) -> Callable[[pa.Table], pa.Table]:
         order = np.lexsort((start, piece))
         ends = np.searchsorted(piece[order], np.arange(len(block) + 1)).astype(np.int32)
         spans = [pa.array(x[order].astype(np.int32)) for x in (start, windows)]
-        return block.select(["anchor", "run", "first"]).append_column("seen", pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(spans, ["start", "windows"])))
+        return block.select(["anchor", "run"]).append_column("seen", pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(spans, ["start", "windows"])))
 
     return parse
 
@@ -165,7 +193,7 @@ def _count_crowds(pieces: DataFrame, size: int) -> DataFrame:
     windows = pieces.select("anchor", "run", "first", F.posexplode(_window_names(size)("piece")).alias("start", "window"))
     known = windows.groupBy("anchor", "window").agg(F.min("first").alias("known"))
     span = F.when(F.col("known") < F.col("first"), F.struct("start", F.lit(1).alias("windows")))
-    return windows.join(known, ["anchor", "window"]).groupBy("anchor", "run", "first").agg(F.collect_list(span).alias("seen"))
+    return windows.join(known, ["anchor", "window"]).groupBy("anchor", "run").agg(F.collect_list(span).alias("seen"))
 
 
 def _cutter(size: int) -> Callable[..., Column]:
@@ -209,10 +237,11 @@ def cut_seen(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int
     by single spaces; ``n_words`` and ``n_removed`` count all and removed words.
 
     Only windows around equal anchors can be equal, so the runs of words around each anchor
-    are dealt into reference blocks by anchor. In its block, every distinct run is parsed
-    against all runs of earlier documents (``factorize``). Runs whose anchor occurs once in
-    the corpus are left out; a filter of fixed size tells most of them. Anchors with over
-    ``CROWD`` different runs are resolved window by window.
+    are compared. A later copy of a whole run goes at once. If an anchor has different runs,
+    these are dealt into reference blocks by anchor, and each is parsed against all runs of
+    earlier documents (``factorize``). Filters of bounded size keep most runs that occur once
+    out of the shuffles; without them only the work would grow. Anchors with over ``CROWD``
+    different runs are resolved window by window.
 
     Words are runs of characters other than space and ``\\t \\n \\v \\f \\r``. Null texts have
     none. Texts of fewer than ``size`` words lose nothing. Rows with equal keys don't count as
@@ -222,25 +251,30 @@ def cut_seen(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int
     spark = docs.sparkSession
     body, copy = F.col(text), F.xxhash64(text)
     keyed = docs.where(F.col(key).isNotNull())
-    shared = keyed.select(F.explode(_anchors(size)(body)).alias("anchor")).groupBy("anchor").count().where("count > 1")
-    shared = spark.sparkContext.broadcast(HashFilter().add(shared, "anchor"))
-    runs = stored(keyed.select(F.col(key).alias("key"), copy.alias("copy"), F.inline(_shared_runs(size, shared)(body))), "shared-runs")
-
-    distinct = stored(runs.groupBy("anchor", "run").agg(F.min("key").alias("first"), F.first("piece").alias("piece")), "distinct-runs")
-    crowds = stored(distinct.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), "crowds")
-    blocks = (distinct.agg(F.sum(F.octet_length("piece"))).first()[0] or 0) // BLOCK_BYTES + 1
+    shared = stored(keyed.select(F.explode(_anchors(size)(body)).alias("anchor")).groupBy("anchor").count().where("count > 1"), "shared-anchors")
+    with shipped(spark, HashFilter().add(shared, "anchor")) as sent:
+        runs = stored(keyed.select(F.col(key).alias("key"), copy.alias("copy"), F.inline(_shared_runs(size, sent)(body))), "shared-runs")
+
+    distinct = stored(runs.groupBy("anchor", "run").agg(F.min("key").alias("first"), F.max("key").alias("last")), "distinct-runs")
+    contested = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.min("first").alias("least"), F.max("first").alias("most")).where("n > 1 and least < most")
+    contested = stored(distinct.join(contested, "anchor").select("anchor", "run", "first", (F.col("n") > CROWD).alias("crowded")), "contested-runs")
+    with shipped(spark, HashFilter().add(contested, "run")) as sent:
+        spelled = keyed.select(F.inline(_spelled_runs(size, sent)(body))).groupBy("anchor", "run").agg(F.first("piece").alias("piece"))
+        pieces = stored(spelled.join(contested, ["anchor", "run"]), "pieces")
+    blocks = (pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0) // BLOCK_BYTES + 1
     parsed = (
-        distinct.join(crowds, "anchor", "left_anti")
+        pieces.where("not crowded")
         .select("anchor", "run", "first", "piece", F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block"))
         .groupBy("block")
-        .applyInArrow(_parser(size), f"anchor long, run long, first {docs.schema[key].dataType.simpleString()}, seen array<struct<start:int,windows:int>>")
-        .unionByName(_count_crowds(distinct.join(crowds, "anchor"), size))
+        .applyInArrow(_parser(size), "anchor long, run long, seen array<struct<start:int,windows:int>>")
+        .unionByName(_count_crowds(pieces.where("crowded"), size))
     )
 
+    found = distinct.join(parsed.where(F.size("seen") > 0), ["anchor", "run"], "left").where("first < last or seen is not null")
     span = lambda s: F.struct((F.col("start") + s["start"]).alias("start"), s["windows"].alias("windows"))
     whole = F.array(F.struct("start", "windows"))
-    seen = runs.drop("piece").join(parsed, ["anchor", "run"]).select("key", "copy", F.when(F.col("key") > F.col("first"), whole).otherwise(F.transform("seen", span)).alias("seen"))
-    seen = seen.where(F.size("seen") > 0).groupBy("key", "copy").agg(F.flatten(F.collect_list("seen")).alias("_seen"))
+    seen = runs.join(found, ["anchor", "run"]).select("key", "copy", F.when(F.col("key") > F.col("first"), whole).otherwise(F.transform("seen", span)).alias("seen"))
+    seen = seen.where("seen is not null").groupBy("key", "copy").agg(F.flatten(F.collect_list("seen")).alias("_seen"))
     added = ["n_words", "n_removed", "kept"]
     rows = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(key).alias("key"), copy.alias("copy")).join(seen, ["key", "copy"], "left")
     cut = rows.withColumn("_cut", _cutter(size)(F.col("_doc")[text], F.coalesce("_seen", F.array().cast("array<struct<start:int,windows:int>>"))))
