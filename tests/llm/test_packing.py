@@ -49,6 +49,16 @@ def test_odd_tables(spark, documents):
     assert load(PATH).ids(None).tolist() == []
 
 
+@needs_file
+def test_short_texts_leave_little_padding(documents):
+    rows = pack(documents(["", "a", "a b c d e f g h", "so it is"] * 3000), PATH).select("sequence_id", "offset", "length").collect()
+    sequences = {}
+    for r in rows:
+        sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    assert sum(r["length"] for r in rows) > 0.95 * 2048 * len(sequences)
+    assert all(sum(n for _, n in places) <= 2048 for places in sequences.values())
+
+
 def test_patterns_hold_all_pieces_near_the_bound():
     rng = np.random.default_rng(4)
     for scale in (3, 3000):

@@ -1,5 +1,7 @@
 """Gradients against differences, accuracy on texts the model has not seen, and odd texts."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +45,29 @@ def test_passages_of_long_texts_are_as_short_as_others(prose):
     assert np.array_equal(encoded[0][:9], encoded[1][:9])
 
 
+def plain_features(text):
+    """Features of a text's passages, word by word in plain Python."""
+    data = text.encode()
+    words = [(m.start(), m.end()) for m in re.finditer(rb"[^\x20\x09-\x0D]+", data)]
+    out = []
+    for i in range(0, len(words), pq.PASSAGE_WORDS):
+        mine = words[i : i + pq.PASSAGE_WORDS]
+        end = words[i + pq.PASSAGE_WORDS][0] if i + pq.PASSAGE_WORDS < len(words) else len(data)
+        counts = np.bincount(pq._KIND[list(data[mine[0][0] : end])], minlength=5 + len(pq._MARKS))
+        spelled = [data[a:b] for a, b in mine]
+        shares = [sum(len(w) < 4 for w in spelled), sum(len(w) > 12 for w in spelled), len(spelled) - len(set(spelled))]
+        out.append([*(counts / counts.sum()), *(s / len(mine) for s in shares)])
+    return np.array(out or [[0.0] * pq.FEATURES])
+
+
+def test_features_depend_on_nothing_but_the_text(prose):
+    texts = [" \n a, B7 é!", prose(3, 100) + "  \n", "\n \n " * 30, "", " " + prose(4, 33), "la " * 40]
+    data = "".join(texts).encode()
+    encoded, text = pq.encode(np.frombuffer(data, np.uint8), np.cumsum([0, *(len(t.encode()) for t in texts)]))
+    for i, t in enumerate(texts):
+        assert np.allclose(encoded[text == i], plain_features(t), atol=1e-6)
+
+
 def test_odd_tables(spark, documents, prose):
     docs = documents([None, "", " \n", "one", prose(1, 30_000)])
     model = pq.fit_quality(docs, spark.createDataFrame([(None, 1), (1, None)], "doc_id long, quality int"))

@@ -67,9 +67,10 @@ def plan_patterns(demand: np.ndarray, sizes: np.ndarray, capacity: int, gap: flo
     if not len(sizes):
         return np.zeros((0, 0), np.int64), np.zeros(0, np.int64)
     basis = np.diag(capacity // sizes).astype(float)
+    inverse = np.diag(1 / np.diag(basis))
     for step in range(50 * len(sizes)):
-        if step % 50 == 0:  # in between, the inverse is only updated
-            inverse = np.linalg.inv(basis)
+        if step % 50 == 49:  # Newton's step takes out the rounding errors of the updates
+            inverse = inverse @ (2 * np.eye(len(sizes)) - basis @ inverse)
         worth, pattern = _best_pattern(inverse.sum(axis=0), sizes, capacity)
         if worth <= 1 + gap:
             break
@@ -103,8 +104,30 @@ def plan_patterns(demand: np.ndarray, sizes: np.ndarray, capacity: int, gap: flo
     return patterns[times > 0], times[times > 0]
 
 
-def _seater(patterns: np.ndarray, times: np.ndarray) -> Callable[[Column, Column], Column]:
-    """The sequence of a piece, from the index of its size and its rank among that size."""
+def _bundles(totals: dict[int, int], unit: int, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Put pieces of equal length together until they fill whole units.
+
+    Returns how many bundles there are of each size in units, and two tables by length: one
+    for full bundles (pieces in each, size, and number of bundles of that size before), and
+    one for the few pieces left over, which stand alone and are rounded up.
+    """
+    demand = np.zeros(capacity + 1, np.int64)
+    full, left = np.ones((capacity * unit + 1, 3), np.int64), np.ones((capacity * unit + 1, 3), np.int64)
+    for length, n in sorted(totals.items()):
+        each = unit // np.gcd(length, unit)
+        if each * length > capacity * unit:
+            each = 1
+        size = -(-each * length // unit)
+        full[length] = each, size, demand[size]
+        demand[size] += n // each
+        alone = -(-length // unit)
+        left[length] = n // each * each, alone, demand[alone]
+        demand[alone] += n % each
+    return demand, full, left
+
+
+def _seater(patterns: np.ndarray, times: np.ndarray, sizes: np.ndarray, full: np.ndarray, left: np.ndarray) -> Callable[[Column, Column], Column]:
+    """The sequence of a piece, from its length and its rank among the pieces of that length."""
     base = np.cumsum(times) - times
     size, pattern = np.nonzero(patterns.T)
     each = patterns[pattern, size]
@@ -113,8 +136,12 @@ def _seater(patterns: np.ndarray, times: np.ndarray) -> Callable[[Column, Column
     begins = before[np.searchsorted(size, np.arange(patterns.shape[1]))] if len(size) else before
 
     @arrow_udf("long")
-    def seat(index: pa.Array, rank: pa.Array) -> pa.Array:
-        place = begins[index.to_numpy()] + rank.to_numpy()
+    def seat(length: pa.Array, rank: pa.Array) -> pa.Array:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        bundled = rank < left[length, 0]
+        units = np.where(bundled, full[length, 1], left[length, 1])
+        rank = np.where(bundled, full[length, 2] + rank // full[length, 0], left[length, 2] + rank - left[length, 0])
+        place = begins[np.searchsorted(sizes, units)] + rank
         at = np.searchsorted(before, place, "right") - 1
         return pa.array(base[pattern[at]] + (place - before[at]) // each[at])
 
@@ -129,10 +156,12 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", max_tokens: int =
     ids as little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` (its
     place there). The other columns of ``docs`` stay, without the text.
 
-    Lengths are rounded up to one of ``UNITS`` sizes. The driver sees only the number of
-    pieces of each size, from which ``plan_patterns`` derives what to put together. Pieces
-    are ranked within their size, first in each input partition and then across them, so
-    a common length never meets in one task.
+    Sequences are planned in up to ``UNITS`` units. Pieces of equal length are put together
+    until they fill whole units, so that short ones waste nothing; only long pieces and the
+    last few of a length are rounded up. The driver sees only the number of pieces of each
+    length, from which ``plan_patterns`` derives what to put together. Pieces are ranked
+    within their length, first in each input partition and then across them, so a common
+    length never meets in one task.
 
     Null texts are empty and have only ``end_id``. Repeated rows are packed one by one. An
     empty table gives an empty one. Input columns named like the added ones are replaced.
@@ -140,20 +169,20 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", max_tokens: int =
     unit = -(-max_tokens // UNITS)
     others = [c for c in docs.columns if c not in (text, *PIECE, "sequence_id", "offset")]
     cut = docs.select(*others, F.inline(_cutter(tokenizer, max_tokens, end_id)(F.col(text))))
-    pieces = stored(cut.select(F.struct(*others).alias("_doc") if others else F.lit(None).alias("_doc"), *PIECE, F.ceil(F.col("length") / unit).alias("_size"), F.monotonically_increasing_id().alias("_row")), "pieces")
+    pieces = stored(cut.select(F.struct(*others).alias("_doc") if others else F.lit(None).alias("_doc"), *PIECE, F.monotonically_increasing_id().alias("_row")), "pieces")
     part = F.shiftright("_row", 33).alias("_part")
 
-    counts = stored(pieces.groupBy("_size", part).agg(F.count("*").alias("_n")), "piece-counts")
-    totals = {r["_size"]: r["n"] for r in counts.groupBy("_size").agg(F.sum("_n").alias("n")).collect()}
-    sizes = np.array(sorted(totals), np.int64)
-    patterns, times = plan_patterns(np.array([totals[s] for s in sizes], float), sizes, max_tokens // unit)
-
-    earlier = Window.partitionBy("_size").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("_size", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("_size", "_part").orderBy("_row")) - 1
-    ranked = pieces.withColumn("_part", part).withColumn("_rank", within).join(before, ["_size", "_part"])
-    index = F.array_position(F.lit([int(s) for s in sizes] or [0]), F.col("_size")) - 1
-    seated = ranked.withColumn("sequence_id", _seater(patterns, times)(index, F.col("_rank") + F.col("_before")))
+    counts = stored(pieces.groupBy("length", part).agg(F.count("*").alias("_n")), "piece-counts")
+    totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
+    demand, full, left = _bundles(totals, unit, -(-max_tokens // unit))
+    sizes = np.flatnonzero(demand)
+    patterns, times = plan_patterns(demand[sizes].astype(float), sizes, max_tokens // unit)
+
+    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("length", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row")) - 1
+    ranked = pieces.withColumn("_part", part).withColumn("_rank", within).join(before, ["length", "_part"])
+    seated = ranked.withColumn("sequence_id", _seater(patterns, times, sizes, full, left)(F.col("length"), F.col("_rank") + F.col("_before")))
     ahead = Window.partitionBy("sequence_id").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("length").over(ahead), F.lit(0)).alias("offset")
     return seated.select(*[F.col("_doc")[c].alias(c) for c in others], *PIECE, "sequence_id", offset)

@@ -13,7 +13,6 @@ from pyspark.sql.functions import arrow_udf
 from tillcast.llm import textblocks as tb
 
 PASSAGE_WORDS = 32
-MAX_FITTED = 256  # passages of a text that reach the driver
 HIDDEN = 12
 _MARKS = [b for b in range(33, 127) if not chr(b).isalnum()]
 _KIND = np.full(256, 4)  # bytes of characters beyond ASCII
@@ -25,29 +24,29 @@ _KIND[_MARKS] = 5 + np.arange(len(_MARKS))
 FEATURES = 5 + len(_MARKS) + 3
 
 
-def encode(data: np.ndarray, bounds: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def encode(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Features of every passage, and the number of the text that it belongs to.
 
-    A passage has ``PASSAGE_WORDS`` words, or more in a text that would have over ``most``
-    passages, if that is given. A text without words has one passage of zeros. Features are shares
-    of letters, digits, space and each mark among its bytes, and of short, long and
-    repeated words.
+    A passage has ``PASSAGE_WORDS`` words, and goes on to the next one or the end of its text.
+    A text without words has one passage of zeros. Features are shares of letters, digits,
+    space and each mark among its bytes, and of short, long and repeated words.
     """
     n_texts = len(bounds) - 1
     start, end, owner = tb.words(data, bounds)
     n_words = np.bincount(owner, minlength=n_texts)
-    size = np.maximum(PASSAGE_WORDS, -(-n_words // most) if most else 0 * n_words)
-    per_text = np.maximum(1, -(-n_words // size))
+    per_text = np.maximum(1, -(-n_words // PASSAGE_WORDS))
     text = np.repeat(np.arange(n_texts), per_text)
     out = np.zeros((len(text), FEATURES), np.float32)
     if not len(start):
         return out, text
-    passage = (np.cumsum(per_text) - per_text)[owner] + (np.arange(len(owner)) - (np.cumsum(n_words) - n_words)[owner]) // size[owner]
+    passage = (np.cumsum(per_text) - per_text)[owner] + (np.arange(len(owner)) - (np.cumsum(n_words) - n_words)[owner]) // PASSAGE_WORDS
     kinds, n = 5 + len(_MARKS), len(text)
     opens = np.append(True, passage[1:] != passage[:-1])
-    reach = np.diff(np.append(start[opens], len(data)))
+    first = start[opens]
+    reach = np.minimum(np.append(first[1:], len(data)), bounds[owner[opens] + 1]) - first
     of_byte = np.repeat(passage[opens], reach)
-    counts = np.bincount(of_byte * kinds + _KIND[data[start[0] :]], minlength=n * kinds).reshape(n, kinds)
+    at = np.repeat(first - (np.cumsum(reach) - reach), reach) + np.arange(len(of_byte))
+    counts = np.bincount(of_byte * kinds + _KIND[data[at]], minlength=n * kinds).reshape(n, kinds)
     out[:, :kinds] = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
     words = np.maximum(np.bincount(passage, minlength=n), 1)
@@ -110,7 +109,7 @@ class PassageModel:
 def _encoder() -> Callable[[Column], Column]:
     @arrow_udf("binary")
     def features(text: pa.Array) -> pa.Array:
-        found = [encode(data, bounds, MAX_FITTED) for _, data, bounds in tb.blocks(text)]
+        found = [encode(data, bounds) for _, data, bounds in tb.blocks(text)]
         return pa.array([f[np.searchsorted(of, i) : np.searchsorted(of, i, "right")].tobytes() for f, of in found for i in range(of[-1] + 1)], pa.binary())
 
     return features
@@ -124,25 +123,31 @@ def _scorer(model: PassageModel) -> Callable[[Column], Column]:
     return score
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text", key: str = "doc_id", max_labels: int = 4000) -> PassageModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text", key: str = "doc_id", max_labels: int = 4000, max_passages: int = 400_000) -> PassageModel:
     """Learn from the texts of labelled documents what marks those with label 1.
 
-    Of the ``labels`` (one row per key) at most ``max_labels`` are used, chosen by a hash of
-    the key, with longer passages in texts that would have over ``MAX_FITTED``; this bounds
-    what reaches the driver. Rows with a null key or label are ignored.
-    Without any labels every text scores 0.5.
+    Of the ``labels`` (one row per key) at most ``max_labels`` are used, in the order of a hash
+    of the key, and no more once their texts have ``max_passages`` passages; this bounds what
+    reaches the driver. Rows with a null key or label are ignored. Without any labels every
+    text scores 0.5.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).cast("double").alias("_label"))
     known = F.broadcast(known.orderBy(F.xxhash64("_key"), "_key", "_label").limit(max_labels))
-    rows = docs.join(known, F.col(key) == F.col("_key")).select("_key", "_label", _encoder()(F.col(text)).alias("features")).orderBy("_key", "_label", "features").limit(max_labels).collect()
-    if not rows:
+    rows = docs.join(known, F.col(key) == F.col("_key")).select("_key", "_label", _encoder()(F.col(text)).alias("features")).orderBy(F.xxhash64("_key"), "_key", "_label", "features").limit(max_labels)
+    bags, passages = [], 0
+    for r in rows.toLocalIterator():
+        bags.append((np.frombuffer(r["features"], np.float32).reshape(-1, FEATURES), r["_label"]))
+        passages += len(bags[-1][0])
+        if passages >= max_passages:
+            break
+    if not bags:
         model = PassageModel(np.zeros(FEATURES), np.ones(FEATURES))
         model.weights[5] = np.zeros(HIDDEN)
         return model
-    bags = [np.frombuffer(r["features"], np.float32).reshape(-1, FEATURES) for r in rows]
+    bags, marks = zip(*bags, strict=True)
     features = np.concatenate(bags).astype(np.float64)
     model = PassageModel(features.mean(axis=0), features.std(axis=0) + 0.01)
-    return model.fit(features, np.repeat(np.arange(len(bags)), [len(b) for b in bags]), np.array([r["_label"] for r in rows]))
+    return model.fit(features, np.repeat(np.arange(len(bags)), [len(b) for b in bags]), np.array(marks))
 
 
 def score_quality(docs: DataFrame, model: PassageModel, text: str = "text") -> DataFrame:

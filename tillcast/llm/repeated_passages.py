@@ -133,13 +133,16 @@ def _decoder() -> Callable[[Column], Column]:
 def _distinct_texts(docs: DataFrame, text: str, length: int) -> DataFrame:
     """All texts that can hold a passage, one row each, stored in buckets of their key.
 
-    Later joins on the key then leave the texts where they are.
+    Later joins on the key then leave the texts where they are. Only the returned table
+    knows of the buckets; nothing stays in the catalog.
     """
     spark = docs.sparkSession
     name, buckets = f"texts_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where(F.octet_length(text) >= length).groupBy(text_key(text).alias("copy")).agg(F.first(text).alias("text"), F.count("*").alias("copies"))
     texts.write.bucketBy(buckets, "copy").option("path", new_run_dir(spark, "distinct-texts")).option("compression", "zstd").saveAsTable(name)
-    return spark.table(name)
+    bucketed = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its files stay
+    return bucketed
 
 
 def cut_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:

@@ -21,6 +21,7 @@ NAMES = {
 _MARKER = re.compile(r"^[ \t>*#\[(]*(" + "|".join(n for r in ROLES for n in NAMES[r]) + r")[ \t*\])]*[:>\]][*]*[ \t]*", re.IGNORECASE)
 _ROLE_OF = {n: i for i, r in enumerate(ROLES) for n in NAMES[r]}
 _LENGTHS = (0, 20, 60, 120, 240, 480)
+STEP_LINES = 200_000  # lines that are decoded in step, each text's counted as the longest one's
 N_STATES = 2 * len(ROLES)  # a role's first line, then its further lines
 _TABLES = {"start": (1, N_STATES), "step": (N_STATES, N_STATES), "marker": (N_STATES, len(ROLES) + 1), "length": (N_STATES, len(_LENGTHS) + 1), "gap": (N_STATES, 2)}
 
@@ -105,12 +106,25 @@ def _best_states(model: dict[str, np.ndarray], texts: list[np.ndarray]) -> list[
     return out
 
 
+def _in_step(sizes: list[int]) -> list[list[int]]:
+    """Put texts of similar length together, so that no long one makes room for many short ones."""
+    groups: list[list[int]] = []
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        if not groups or (len(groups[-1]) + 1) * sizes[groups[-1][0]] > STEP_LINES:
+            groups.append([])
+        groups[-1].append(i)
+    return groups
+
+
 def _parser(model: dict[str, np.ndarray]) -> Callable[[Column], Column]:
     @arrow_udf("array<struct<role:string,text:string>>")
     def parse(text: pa.Array) -> pa.Array:
         lines, turns = [t.split("\n") if t else [] for t in text.to_pylist()], []
         filled = [i for i, own in enumerate(lines) if own]
-        states = dict(zip(filled, _best_states(model, [_features(lines[i]) for i in filled]), strict=True)) if filled else {}
+        states = {}
+        for group in _in_step([len(lines[i]) for i in filled]):
+            mine = [filled[i] for i in group]
+            states |= zip(mine, _best_states(model, [_features(lines[i]) for i in mine]), strict=True)
         for i, own in enumerate(lines):
             found: list[dict[str, str]] = []
             for line, state in zip(own, states.get(i, ()), strict=True):
@@ -130,11 +144,12 @@ def format_chats(transcripts: DataFrame, model: dict[str, np.ndarray], text: str
     The model weighs speaker markers, line lengths and blank lines along the whole
     transcript, so turns without a marker, or with a marker inside quoted text, can still
     go to the right speaker. A turn's own marker is taken off. ``chat`` puts
-    ``<|role|>`` on a line before each turn and ``<|end|>`` on one after it.
+    ``<|role|>`` on a line before each turn and ``<|end|>`` on one after it. ``<|`` inside a turn
+    becomes ``<\\|``, so no text can end its turn or open another.
 
     Null and empty texts have no turns and an empty ``chat``. Repeated rows get equal
     results. An empty table gives an empty one. Input columns named like the added ones
     are replaced.
     """
-    line = lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n<|end|>\n"))
+    line = lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), F.replace(t["text"], F.lit("<|"), F.lit("<\\|")), F.lit("\n<|end|>\n"))
     return transcripts.withColumn("turns", _parser(model)(F.col(text))).withColumn("chat", F.array_join(F.transform("turns", line), ""))
