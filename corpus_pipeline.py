@@ -25,8 +25,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without the passages that they share."""
-    return drop_repeats(docs)
+    """The documents without the passages that they share; those with nothing left go."""
+    return drop_repeats(docs).where("text != ''")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
