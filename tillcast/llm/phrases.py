@@ -121,20 +121,29 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", lo
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("seed", F.xxhash64("lang"))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, start, end, owner, names, inside in _blocks(batches, longest):
-            spelled = tb.slices(np.append(data, np.uint8(32)), start, end + 1)
-            at, letters = np.frombuffer(spelled.buffers()[1], np.int64), np.frombuffer(spelled.buffers()[2], np.uint8).copy()
-            letters[at[1:] - 1] = 32
-            words = pa.array(np.bincount(owner, minlength=len(rows)))
-            yield pa.record_batch([rows["lang"], pa.array([""] * len(rows)), pa.array(np.zeros(len(rows), np.int64)), words], ["lang", "phrase", "size", "n"])
-            for size, (name, ok) in enumerate(zip(names, inside, strict=True), 1):
-                mine = np.flatnonzero(ok)
-                mine = mine[sent.value.holds(name[mine])]
-                _, one, n = np.unique(name[mine], return_index=True, return_counts=True)
-                first = mine[one]
-                phrase = tb.slices(letters, at[first], at[first + size] - 1).cast(pa.binary()).cast(pa.string())
-                yield pa.record_batch([rows["lang"].take(pa.array(owner[first])), phrase, pa.array(np.full(len(n), size)), pa.array(n)], ["lang", "phrase", "size", "n"])
-
+        for batch in batches:
+            found = []
+            for rows, data, start, end, owner, names, inside in _blocks(iter([batch]), longest):
+                spelled = tb.slices(np.append(data, np.uint8(32)), start, end + 1)
+                at, letters = np.frombuffer(spelled.buffers()[1], np.int64), np.frombuffer(spelled.buffers()[2], np.uint8).copy()
+                letters[at[1:] - 1] = 32
+                words = pa.array(np.bincount(owner, minlength=len(rows)))
+                yield pa.record_batch([rows["lang"], pa.array([""] * len(rows)), pa.array(np.zeros(len(rows), np.int64)), words], columns)
+                for size, (name, ok) in enumerate(zip(names, inside, strict=True), 1):
+                    mine = np.flatnonzero(ok)
+                    mine = mine[sent.value.holds(name[mine])]
+                    name, one, n = np.unique(name[mine], return_index=True, return_counts=True)
+                    first = mine[one]
+                    phrase = tb.slices(letters, at[first], at[first + size] - 1)
+                    found.append((name, n, np.full(len(n), size), rows["lang"].take(pa.array(owner[first])), phrase))
+            if found:  # add up what the blocks of a batch have in common
+                name, n, size, langs, spelled = zip(*found, strict=True)
+                _, one, group = np.unique(np.concatenate(name), return_index=True, return_inverse=True)
+                n = np.bincount(group, np.concatenate(n), len(one)).astype(np.int64)
+                phrase = pa.concat_arrays(spelled).take(pa.array(one)).cast(pa.binary()).cast(pa.string())
+                yield pa.record_batch([pa.concat_arrays(langs).take(pa.array(one)), phrase, pa.array(np.concatenate(size)[one]), pa.array(n)], columns)
+
+    columns = ["lang", "phrase", "size", "n"]
     with shipped(docs.sparkSession, _frequent_names(texts, longest, least, sample)) as sent:
         counted = texts.mapInArrow(spell, "lang string, phrase string, size long, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
         return stored(counted.where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
