@@ -16,7 +16,7 @@ def spark():
         .appName("tillcast-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("tillcast.scan.tasks", "8")
+        .config("spark.tillcast.scan.tasks", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

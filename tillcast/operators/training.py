@@ -47,7 +47,12 @@ def load_forecast_models(spark: SparkSession, out: str, names=("pred_q10", "pred
 
 
 def quantile_report(scored: DataFrame, train: DataFrame, quantiles=QUANTILES) -> DataFrame:
-    """Per quantile: test rows, mean pinball loss of the model and of the constant train quantile, coverage."""
+    """Per quantile: test rows, mean pinball loss of the model and of the constant train quantile, calibration.
+
+    ``below`` and ``coverage`` are the shares of rows below, and at or below, the prediction
+    rounded to a whole number, as amounts are. Where many days are 0, a right prediction of 0
+    has few rows below it and many at it.
+    """
     consts = train.agg(*[F.percentile_approx(F.col("y").cast("double"), q, 10000).alias(pred_name(q)) for q in quantiles]).first()
     parts = []
     y = F.col("y").cast("double")
@@ -59,7 +64,8 @@ def quantile_report(scored: DataFrame, train: DataFrame, quantiles=QUANTILES) ->
                 F.count(F.lit(1)).alias("n_test"),
                 F.avg(pinball_loss(y, F.col(name), q)).alias("pinball_model"),
                 F.avg(pinball_loss(y, F.lit(c), q)).alias("pinball_constant"),
-                F.avg((y <= F.col(name)).cast("double")).alias("coverage"),
+                F.avg((y < F.round(name)).cast("double")).alias("below"),
+                F.avg((y <= F.round(name)).cast("double")).alias("coverage"),
             ).select(F.lit(q).cast("double").alias("quantile"), "*")
         )
     out = parts[0]

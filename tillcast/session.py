@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-WORK_DIR_CONF = "tillcast.work.dir"
+WORK_DIR_CONF = "spark.tillcast.work.dir"
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tillcast") -> SparkSession:
@@ -49,7 +49,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession) -> str:
     """Folder for tables, models and forecasts that jobs write.
 
-    ``tillcast.work.dir`` wins when set; otherwise a folder next to the
+    ``spark.tillcast.work.dir`` wins when set; otherwise a folder next to the
     checkpoint data, so it lies on the same shared storage.
     """
     explicit = spark.conf.get(WORK_DIR_CONF, None)

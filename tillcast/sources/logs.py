@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 LINES_SCHEMA = "path STRING, line_no INT, line STRING"
 
 
-SCAN_TASKS_CONF = "tillcast.scan.tasks"
+SCAN_TASKS_CONF = "spark.tillcast.scan.tasks"
 
 
 def is_text_log(path: Column) -> Column:
@@ -126,7 +126,7 @@ def log_lines_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread(df: DataFrame, column: str = "line") -> DataFrame:
-    """Deal the rows to as many tasks as the setting ``tillcast.scan.tasks`` names, if it is set.
+    """Deal the rows to as many tasks as the setting ``spark.tillcast.scan.tasks`` names, if it is set.
 
     Parsing lines is string work for processors, and a small table in one file is read by
     one task. A session that reads such tables can ask for more. Without the setting rows

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Without these the CSV writer and reader trim fields, and keys with outer white space change.
+_AS_IS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 # Header of the exported ledger CSV after the key columns: date text, amount text.
 LEDGER_CSV_COLUMNS = ("DATE", "TARGET_VALUE")
 
@@ -19,7 +22,7 @@ def write_table(df: DataFrame, out: str, fmt: str = "parquet", partition_by: lis
 
 def write_csv(df: DataFrame, out: str, order_by: list[str]) -> None:
     """A CSV folder with a header line, rows ordered by ``order_by`` across its part files."""
-    df.orderBy(*order_by).write.mode("overwrite").option("header", "true").csv(out)
+    df.orderBy(*order_by).write.mode("overwrite").option("header", "true").options(**_AS_IS).csv(out)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -28,7 +31,7 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     The null marker is a comma, which stands for no value here, so a quoted empty field
     is not taken for null.
     """
-    return spark.read.option("header", "true").option("nullValue", ",").schema(schema).csv(path)
+    return spark.read.option("header", "true").option("nullValue", ",").option("multiLine", "true").options(**_AS_IS).schema(schema).csv(path)
 
 
 def write_ledger_csv(ledger: DataFrame, out: str, keys: list[str] | None = None) -> None:
