@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,7 +147,7 @@ def forecast_for_requests(spark: SparkSession, data_dir: str, feature_day: str =
 
 def backtest_forecast(spark: SparkSession, data_dir: str, h: int = 28, feature_day: str = "previous", out: str | None = None) -> DataFrame:
     """Hold out each series' last ``h`` days, forecast them from models trained before, next to the actuals."""
-    return backtest_rows(spark, data_dir, h, feature_day, out).drop("days_ahead")
+    return backtest_rows(spark, data_dir, h, feature_day, out).drop("window", "days_ahead")
 
 
 def forecast_accuracy_by_horizon(
@@ -158,25 +159,40 @@ def forecast_accuracy_by_horizon(
 
 def backtest_rows(spark: SparkSession, data_dir: str, h: int, feature_day: str, out: str | None) -> DataFrame:
     """Held-out days with actuals, predictions and ``days_ahead`` (1 = first forecast day)."""
-    out = out or new_run_dir(spark, "backtest")
-    series = dense(spark, data_dir)
-    n = F.count(F.lit(1)).over(ser.series_group(K))
-    pos = F.row_number().over(ser.series_window(K))
-    marked = series.withColumns({"_n": n, "_pos": pos})
-    marked = marked.withColumn("_held", F.col("_pos") > F.col("_n") - h)
-    marked = marked.withColumn("days_ahead", (F.col("_pos") - F.col("_n") + h).cast("int"))
-    write_table(marked.select(*K, "ds", "y", "_held", "days_ahead", "_n"), f"{out}/series")
+    return backtest_series(spark, dense(spark, data_dir), K, h, out or new_run_dir(spark, "backtest"), feature_day)
+
+
+def backtest_series(
+    spark: SparkSession,
+    series: DataFrame,
+    keys: list[str],
+    h: int,
+    out: str,
+    feature_day: str = "previous",
+    windows: int = 1,
+    quantiles: tuple[float, ...] = trn.QUANTILES,
+    with_mean: bool = True,
+) -> DataFrame:
+    """Forecast the last ``windows`` windows of ``h`` days of each series, each from the days before it.
+
+    All windows share models that are trained on the days before the first of them. Shorter
+    series only help to train. Returns one row per series, ``window`` (1 is the latest) and
+    day, with ``y``, the predictions and ``days_ahead`` in its window.
+    """
+    n = F.count(F.lit(1)).over(ser.series_group(keys))
+    back = n - F.row_number().over(ser.series_window(keys))
+    write_table(series.select(*keys, "ds", "y", n.alias("n"), back.alias("back")), f"{out}/series")
     marked = spark.read.parquet(f"{out}/series")
-    history = marked.where(~F.col("_held")).select(*K, "ds", "y")
-    features = feat.forecast_features(history, K)
-    write_table(features, f"{out}/features")
-    models = trn.train_forecast_models(spark, spark.read.parquet(f"{out}/features"), f"{out}/models")
-    # Shorter series only help to train the models.
-    marked = marked.where(F.col("_n") > 30 + h)
-    state = fc.forecast_state(marked.where(~F.col("_held")).select(*K, "ds", "y"), K, horizon=h)
-    preds = fc.recursive_forecast(state, K, models, feature_day)
-    actual = marked.where(F.col("_held")).select(*K, "ds", "y", "days_ahead")
-    return actual.join(preds, [*K, "ds"]).select(*K, "ds", "y", *fc.PRED_COLS, "days_ahead")
+    write_table(feat.forecast_features(marked.where(F.col("back") >= windows * h).select(*keys, "ds", "y"), keys), f"{out}/features")
+    models = trn.train_forecast_models(spark, spark.read.parquet(f"{out}/features"), f"{out}/models", quantiles=quantiles, with_mean=with_mean)
+    found = []
+    for window in range(1, windows + 1):
+        long = marked.where(F.col("n") > 30 + window * h)
+        state = fc.forecast_state(long.where(F.col("back") >= window * h).select(*keys, "ds", "y"), keys, horizon=h)
+        ahead = (window * h - F.col("back")).cast("int")
+        actual = long.where(ahead.between(1, h)).select(*keys, "ds", "y", F.lit(window).alias("window"), ahead.alias("days_ahead"))
+        found.append(actual.join(fc.recursive_forecast(state, keys, models, feature_day), [*keys, "ds"]))
+    return reduce(DataFrame.unionByName, found).select(*keys, "ds", "y", *fc.PRED_COLS, "window", "days_ahead")
 
 
 def forecast_band(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
