@@ -1,4 +1,4 @@
-"""The whole run on a folder of raw log files."""
+"""Runs on raw log files: a folder of them to a forecast, and one very large file to a ledger."""
 
 from __future__ import annotations
 
@@ -26,3 +26,10 @@ def forecast_folder(spark: SparkSession, folder: str, out: str, end_date: dt.dat
     ledger = spark.read.parquet(f"{out}/ledger")
     series = ser.dense_series(led.forecast_records(ledger, SERIES_KEYS), SERIES_KEYS)
     return forecast_series(spark, series, SERIES_KEYS, out, end_date, feature_day)
+
+
+def ingest_large_file(spark: SparkSession, file: str, out: str) -> DataFrame:
+    """The ledger of one log file of any size, with each row's line number; replaces the table at ``out``."""
+    rows = led.ingest_lines(logs.read_large_file(spark, file))
+    write_table(rows.select("line_no", "date_raw", "store", "sku", "value_raw"), out)
+    return spark.read.parquet(out)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINES_SCHEMA = "path STRING, line_no INT, line STRING"
@@ -54,12 +54,12 @@ TEXT_TREE_OPTIONS = {
 }
 
 
-def relative_path(prefix: str):
+def relative_path(prefix: str, file: Column | None = None):
     """Path of a text source's row below ``prefix``, as it stands in the file system.
 
     The source reports paths as URLs, with spaces and other characters encoded.
     """
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path") if file is None else file, F.lit("+"), F.lit("%2B")))
     return _below(path, prefix)
 
 
@@ -90,23 +90,45 @@ def file_lines(files: DataFrame, prefix: str) -> DataFrame:
     return kept.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def numbered_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """``(file, line_no, line)`` of text files, which many tasks can read at once, however large.
+
+    Spark hands out byte ranges of the files, and a task doesn't know how many lines lie
+    before its own. So a first pass counts the lines of each range. Their running sums, one
+    row per range, give every range its first line number.
+    """
+    raw = spark.read.format("text").options(**options).load(path)
+    at = F.monotonically_increasing_id().alias("at")  # counts up along a range
+    lines = raw.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"), at, F.col("value").alias("line"))
+    ranges = lines.groupBy("file", "range").agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    before = F.sum("n").over(Window.partitionBy("file").orderBy("range")) - F.col("n")
+    numbered = lines.join(ranges.select("file", "range", "first", before.alias("before")), ["file", "range"])
+    return numbered.select("file", (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), "line")
+
+
+def read_large_file(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of one text file as ``(path, line_no, line)``, read by many tasks.
+
+    A line ends at a newline, a carriage return, or both together.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"log file does not exist: {path}")
+    return numbered_lines(spark, path).select(F.lit(path).alias("path"), "line_no", "line")
+
+
 def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every ``.txt`` file below ``root``, numbered from 1 per file.
 
-    Each file is read whole (one task per file) and split on ``\\n``; a trailing
-    ``\\r`` stays on its line, and a final line without a line break is kept.
-    Files that cannot be read are skipped (see :func:`unreadable_files`).
+    Lines end at ``\\n``; a trailing ``\\r`` stays on its line, and a final line without a line
+    break is kept. Large files are read by many tasks. Files that cannot be read are skipped
+    from there on (see :func:`unreadable_files`).
     Raises ``FileNotFoundError`` for a missing root and ``ValueError`` when it
     holds no text file.
     """
     if not path_exists(spark, root):
         raise FileNotFoundError(f"log root does not exist: {root}")
-    raw = (
-        spark.read.format("text")
-        .options(**TEXT_TREE_OPTIONS)
-        .load(root)
-    )
-    out = file_lines(raw, qualified_uri(spark, root) + "/")
+    lines = numbered_lines(spark, root, lineSep="\n", **{k: v for k, v in TEXT_TREE_OPTIONS.items() if k != "wholetext"})
+    out = lines.select(relative_path(qualified_uri(spark, root) + "/", F.col("file")).alias("path"), F.col("line_no").cast("int").alias("line_no"), "line")
     _require_rows(out, f"no .txt file below {root}")
     return out
 
