@@ -15,6 +15,7 @@ from tillcast.llm.store import stored
 from tillcast.llm.tokens import load
 
 UNITS = 256
+SHORT = 64
 GAP = 1e-3
 PIECE = ["start", "length", "ids_crc32", "doc_tokens"]
 
@@ -105,7 +106,7 @@ def plan_patterns(demand: np.ndarray, sizes: np.ndarray, capacity: int, gap: flo
 
 
 def _bundles(totals: dict[int, int], unit: int, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Put pieces of equal length together until they fill whole units.
+    """Put short pieces of equal length together until they fill whole units.
 
     Returns how many bundles there are of each size in units, and two tables by length: one
     for full bundles (pieces in each, size, and number of bundles of that size before), and
@@ -114,9 +115,7 @@ def _bundles(totals: dict[int, int], unit: int, capacity: int) -> tuple[np.ndarr
     demand = np.zeros(capacity + 1, np.int64)
     full, left = np.ones((capacity * unit + 1, 3), np.int64), np.ones((capacity * unit + 1, 3), np.int64)
     for length, n in sorted(totals.items()):
-        each = unit // np.gcd(length, unit)
-        if each * length > capacity * unit:
-            each = 1
+        each = unit // np.gcd(length, unit) if length <= min(SHORT, capacity) else 1
         size = -(-each * length // unit)
         full[length] = each, size, demand[size]
         demand[size] += n // each
@@ -156,9 +155,9 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", max_tokens: int =
     ids as little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` (its
     place there). The other columns of ``docs`` stay, without the text.
 
-    Sequences are planned in up to ``UNITS`` units. Pieces of equal length are put together
-    until they fill whole units, so that short ones waste nothing; only long pieces and the
-    last few of a length are rounded up. The driver sees only the number of pieces of each
+    Sequences are planned in up to ``UNITS`` units. Pieces of up to ``SHORT`` tokens are put
+    together with others of their length until they fill whole units, so that they waste
+    nothing; longer ones and the last few of a length are rounded up. The driver sees only the number of pieces of each
     length, from which ``plan_patterns`` derives what to put together. Pieces are ranked
     within their length, first in each input partition and then across them, so a common
     length never meets in one task.
