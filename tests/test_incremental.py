@@ -40,3 +40,16 @@ def test_failed_merge_changes_nothing_and_can_run_again(spark, scratch, monkeypa
     assert read() == [("j", 5, 3), ("j", 6, 1), ("k", 5, 2)]
     inc.merge_files(spark, scratch, ledger(spark, corrected))
     assert read() == [("j", 6, 1), ("k", 5, 7)]
+
+
+def test_sums_beyond_the_range_count_as_in_a_rebuild(spark, scratch):
+    rows = [(f"{p}.txt", 1, "s", "k", "05/01/2024", str(2**62)) for p in "abc"] + [("a.txt", 2, "s", "k", "06/01/2024", "1")]
+    inc.merge_files(spark, scratch, ledger(spark, rows[:1] + rows[3:]))
+    inc.merge_files(spark, scratch, ledger(spark, rows[1:3]))
+    full = ser.dense_series(led.forecast_records(ledger(spark, rows)), ["store", "sku"])
+    read = lambda df: sorted((r.ds.day, r.y) for r in df.collect())
+    assert read(inc.read_series(spark, scratch)) == read(full) == [(5, 0), (6, 1)]
+    inc.withdraw_files(spark, scratch, ledger(spark, rows[1:3]).select("path"))
+    assert read(inc.read_series(spark, scratch)) == [(5, 2**62), (6, 1)]
+    inc.withdraw_files(spark, scratch, ledger(spark, rows).select("path"))
+    assert read(inc.read_series(spark, scratch)) == []

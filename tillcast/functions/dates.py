@@ -75,17 +75,20 @@ def in_range(d: Column) -> Column:
     return F.when(F.abs(offset * 2 - RANGE_DAYS) <= RANGE_DAYS, F.date_add(F.lit(MIN_DATE), offset))
 
 
-def parse_date_strict(c) -> Column:
+def parse_date_strict(c, month_first: bool = False) -> Column:
     """Day/month/four-digit year and nothing else; anything else is null.
 
+    With ``month_first`` the first number is the month and the second the day.
+
     The guard checks the layout and the year range on the text, so the date
     parser runs once per value and only on text that can be a valid date.
     """
     s = F.col(c) if isinstance(c, str) else c
     parts = F.split(s, "/", -1)
     year = F.get(parts, 2)
+    day, month = (1, 0) if month_first else (0, 1)
     ok = s.rlike(DAY_FIRST.regex) & year.try_cast("int").between(MIN_DATE.year, MAX_DATE.year)
-    iso = F.concat_ws("-", year, F.lpad(F.get(parts, 1), 2, "0"), F.lpad(F.get(parts, 0), 2, "0"))
+    iso = F.concat_ws("-", year, F.lpad(F.get(parts, month), 2, "0"), F.lpad(F.get(parts, day), 2, "0"))
     # A string-to-date cast validates the calendar (31 February gives null).
     return F.when(ok, iso.try_cast("date"))
 

@@ -31,8 +31,7 @@ KEYS = ["store", "sku"]
 
 def file_contributions(ledger: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Daily sums of every file (strict day-first dates, sign stripped)."""
-    recs = led.forecast_records(ledger, ["path", *keys])
-    return recs.where(F.col("ds").isNotNull()).groupBy(*keys, "ds", "path").agg(F.sum("y").cast("bigint").alias("y"))
+    return ser.exact_sums(led.forecast_records(ledger, ["path", *keys]), ["path", *keys])
 
 
 def _current(spark: SparkSession, store: str, name: str, log: str, by: list[str]) -> DataFrame:
@@ -66,12 +65,21 @@ def merge_files(spark: SparkSession, store: str, ledger: DataFrame, keys: list[s
         touched = touched.unionByName(old.join(paths, "path", "left_semi").select(*keys))
         contributions = contributions.unionByName(old.join(paths, "path", "left_anti"))
     touched = add(touched.distinct(), "touched")
-    daily = contributions.join(touched, keys, "left_semi").groupBy(*keys, "ds").agg(F.sum("y").cast("bigint").alias("y"))
-    add(ser.fill_calendar(daily, keys), "series")
+    daily = ser.exact_sums(contributions.join(touched, keys, "left_semi"), keys)
+    add(ser.fill_calendar(daily.withColumn("y", ser.whole_amount("y")), keys), "series")
     add(spark.range(0, 1, 1, 1).select(), "merges")
     return touched
 
 
+def withdraw_files(spark: SparkSession, store: str, files: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """Take the files that ``files`` lists (``path``) back out of the store; returns the touched series keys.
+
+    Withdrawing files again, or files that the store never held, changes nothing.
+    """
+    no_rows = spark.createDataFrame([], ", ".join(f"{c} string" for c in ["path", *keys, "date_raw", "value_raw"]))
+    return merge_files(spark, store, no_rows, keys, files)
+
+
 def read_series(spark: SparkSession, store: str, keys: list[str] = KEYS) -> DataFrame:
     """The dense daily series after the last finished merge."""
     return _current(spark, store, "series", "touched", keys).select(*keys, "ds", "y")

@@ -69,6 +69,20 @@ def forecast_records(ledger: DataFrame, keys: list[str] | None = None) -> DataFr
     )
 
 
+def dates_by_file(ledger: DataFrame) -> DataFrame:
+    """``(path, line_no, date_order, ds)``: strict dates, read in the order that each file uses.
+
+    A file is ``month_first`` if more of its rows are dates only when read that way than are
+    dates only when read day first; else it is ``day_first``. Other files have no say.
+    """
+    both = ledger.select("path", "line_no", dates.parse_date_strict("date_raw").alias("_day"), dates.parse_date_strict("date_raw", month_first=True).alias("_month"))
+    lead = F.count_if(F.col("_day").isNull() & F.col("_month").isNotNull()) - F.count_if(F.col("_month").isNull() & F.col("_day").isNotNull())
+    month_first = both.groupBy("path").agg(lead.alias("_lead")).where("_lead > 0").select("path", F.lit("month_first").alias("_order"))
+    order = F.coalesce("_order", F.lit("day_first"))
+    ds = F.when(order == "month_first", F.col("_month")).otherwise(F.col("_day"))
+    return both.join(month_first, "path", "left").select("path", "line_no", order.alias("date_order"), ds.alias("ds"))
+
+
 def baseline_records(ledger: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Typed rows as the baseline flow reads a ledger: lenient dates, signed amounts."""
     keys = ["store", "sku"] if keys is None else keys

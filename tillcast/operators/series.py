@@ -54,6 +54,16 @@ def daily_totals(records: DataFrame, keys: list[str], extra_counts: bool = False
     return out.where(F.col("ds").isNotNull()) if drop_null_ds else out
 
 
+def exact_sums(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Daily sums that can be added up further, as decimals that don't overflow; undated rows are dropped."""
+    return records.where(F.col("ds").isNotNull()).groupBy(*keys, "ds").agg(F.sum(F.col("y").cast("decimal(38,0)")).alias("y"))
+
+
+def whole_amount(total) -> Column:
+    """An exact sum as BIGINT; one outside its range is 0, as in :func:`daily_totals`."""
+    return F.coalesce(F.col(total).try_cast("bigint"), F.lit(0)).cast("bigint")
+
+
 def fill_calendar(totals: DataFrame, keys: list[str], fill: int = 0) -> DataFrame:
     """Insert every missing day between a series' first and last day with value ``fill``.
 

@@ -58,26 +58,28 @@ def work_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "-work"
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job made itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 class RunFolder:
     """Successive versions of one table below a folder, of which only the latest is kept."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path, self._latest = spark, f"{path}/steps-{uuid.uuid4().hex[:12]}", None
 
-    def _remove(self, path: str) -> None:
-        target = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-
     def write(self, df: DataFrame) -> DataFrame:
         """Write ``df``, which may read the version before, then delete that version."""
         before, self._latest = self._latest, f"{self._path}/{uuid.uuid4().hex[:12]}"
         df.write.parquet(self._latest)
         if before:
-            self._remove(before)
+            delete_folder(self._spark, before)
         return self._spark.read.schema(df.schema).parquet(self._latest)
 
     def delete(self) -> None:
-        self._remove(self._path)
+        delete_folder(self._spark, self._path)
 
 
 def run_folder(spark: SparkSession, path: str) -> RunFolder:
