@@ -46,6 +46,28 @@ def test_groups_and_links_equal_all_pairs(documents, texts, monkeypatch, group_s
     assert {r["doc_id"]: (r["class_id"], r["links"]) for r in found} == brute(texts)
 
 
+def test_long_chains_are_compared_link_by_link(spark, documents, prose, monkeypatch):
+    """Each text shares two thirds of its grams with the next: bands often agree, and no pair is near but the copies."""
+    monkeypatch.setattr(nd, "GROUP_SETS", 20)
+    compared = []
+    parts = nd._parts
+
+    def seen(groups, sets):
+        found = parts(groups, sets)
+        compared.append(found.groupBy("part").count().selectExpr("sum(count * count)").first()[0])
+        return found
+
+    monkeypatch.setattr(nd, "_parts", seen)
+    words = prose(9, 60 * 300 + 300).split(" ")
+    texts = [" ".join(words[60 * i : 60 * i + 300]) for i in range(300)]
+    texts += [edited(t, 1, i) for i, t in enumerate(texts[:40])]
+    for n in (100, 300):
+        chosen = texts[:n] + texts[300:]
+        found = nd.near_duplicates(documents(chosen)).collect()
+        assert {r["doc_id"]: (r["class_id"], r["links"]) for r in found} == brute(chosen)
+    assert compared[1] < 5 * compared[0]
+
+
 def test_one_document_of_each_group_stays(documents, texts):
     docs = documents(texts)
     kept = nd.drop_near_duplicates(docs)

@@ -103,6 +103,15 @@ def _overlaps(owner: np.ndarray, grams: np.ndarray, n: int) -> np.ndarray:
     return common
 
 
+def _earlier_bands(sets: pa.Table, lo: int, hi: int) -> np.ndarray:
+    """Hashes of the bands before the one whose bucket the rows ``lo`` to ``hi`` form; none for whole clusters."""
+    band = sets["band"][lo].as_py()
+    if not band:
+        return np.zeros((0, hi - lo), np.int64)
+    codes = sets["bands"].slice(lo, hi - lo).combine_chunks().flatten().to_numpy()
+    return codes.reshape(hi - lo, -1).T[:band]
+
+
 def _verifier(size: int, similarity: float) -> Callable[[pa.Table], pa.Table]:
     """Compare the full n-gram sets of all members of each ``part`` of a table."""
 
@@ -122,8 +131,10 @@ def _verifier(size: int, similarity: float) -> Callable[[pa.Table], pa.Table]:
             total = count[lo:hi]
             near = common >= similarity * (total[:, None] + total[None, :] - common) - 1e-6
             np.fill_diagonal(near, False)
-            if side[lo:hi].any():  # two blocks of a large cluster: each has its own part for pairs inside it
+            if side[lo:hi].any():  # two blocks of a large group: each has its own part for pairs inside it
                 near &= side[lo:hi][:, None] != side[lo:hi][None, :]
+            for codes in _earlier_bands(sets, lo, hi):  # such pairs meet, and count, in that band's bucket
+                near &= codes[:, None] != codes[None, :]
             linked[lo:hi] = near @ copies[lo:hi]
             label, old = np.arange(n), None
             while old is None or (label != old).any():
@@ -141,6 +152,41 @@ def _clusters(sets: DataFrame) -> DataFrame:
     return connected(banded.join(centres, ["band", "code"]).select(F.col("grams").alias("a"), F.col("centre").alias("b")))
 
 
+def _groups(clusters: DataFrame, sets: DataFrame) -> DataFrame:
+    """What is compared with what: ``node``, ``group``, and ``band`` and ``bands`` where a group is one band's bucket.
+
+    A cluster that fits one part is one group. A larger one can be a long chain of texts that
+    hardly resemble each other, so it falls into its buckets wherever these hold fewer pairs.
+    """
+    large = clusters.groupBy("root").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_SETS)
+    banded = clusters.join(large, "root").join(sets.select(F.col("grams").alias("node"), "bands"), "node")
+    banded = banded.select("root", "n", "node", "bands", F.posexplode("bands").alias("band", "code"))
+    buckets = banded.groupBy("root", "n", "band", "code").agg(F.count("*").alias("size")).where("size > 1")
+    pairs = F.sum(F.col("size").cast("double") * F.col("size"))
+    split = stored(buckets.groupBy("root", "n").agg(pairs.alias("pairs")).where("pairs < double(n) * n").select("root"), "split-clusters")
+    whole = clusters.join(split, "root", "left_anti").select("node", F.xxhash64("root").alias("group"), F.lit(None).cast("int").alias("band"), F.lit(None).cast("array<long>").alias("bands"))
+    if split.isEmpty():
+        return whole
+    met = buckets.join(split, "root", "left_semi").select("root", "band", "code")
+    return whole.unionByName(banded.join(met, ["root", "band", "code"]).select("node", F.xxhash64("root", "band", "code").alias("group"), "band", "bands"))
+
+
+def _parts(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of each group, once for every pair of blocks that they take part in."""
+    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / GROUP_SETS).alias("blocks"))
+    members = groups.join(sets.select(F.col("grams").alias("node"), "copies", "copy"), "node").join(blocks, "group")
+    members = members.withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return members.select(
+        "copy",
+        F.col("node").alias("grams"),
+        "copies",
+        "band",
+        "bands",
+        F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("part"),
+        F.when(F.col("own") > F.col("other"), 2).when(F.col("own") < F.col("other"), 1).otherwise(0).alias("side"),
+    )
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = 0.8, recall: float = 0.9999, size: int = 5) -> DataFrame:
     """Groups and links of near-duplicate documents.
 
@@ -151,8 +197,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
 
     Documents with equal sets are joined first, so copies never meet as pairs. Texts that
     agree on a MinHash band form clusters; a cluster's texts travel once, and their full
-    sets are compared there. Clusters of over ``GROUP_SETS`` sets are compared in blocks,
-    each pair of blocks in a part of its own.
+    sets are compared there. Clusters of over ``GROUP_SETS`` sets are compared within each
+    band's buckets if that is less work, so a long chain of weakly similar texts costs no more
+    than its links. What is still larger is compared in blocks, each pair of blocks in a part
+    of its own.
 
     Null texts count as empty, and texts without words are copies of each other. Texts of
     fewer than ``size`` words are near only to those of the same words. Rows that repeat a
@@ -165,24 +213,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     first = F.struct(F.col("id").isNull(), "id", "copy")
     sets = stored(sketched.groupBy("grams").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min_by("copy", first).alias("copy"), F.first("bands").alias("bands")), "gram-sets")
 
-    members = _clusters(sets).join(sets.select(F.col("grams").alias("node"), "copies", "copy"), "node")
-    blocks = members.groupBy("root").agg(F.ceil(F.count("*") / GROUP_SETS).alias("blocks"))
-    parts = members.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    parts = stored(
-        parts.select(
-            "copy",
-            F.col("node").alias("grams"),
-            "copies",
-            F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("part"),
-            F.when(F.col("own") > F.col("other"), 2).when(F.col("own") < F.col("other"), 1).otherwise(0).alias("side"),
-        ),
-        "cluster-parts",
-    )
+    parts = stored(_parts(_groups(stored(_clusters(sets), "clusters"), sets), sets), "cluster-parts")
     tasks = parts.count() // (2 * GROUP_SETS) + 1
     texts = docs.groupBy(text_key(text).alias("copy")).agg(F.first(text).alias("text"))
     compared = stored(
         parts.join(texts, "copy")
-        .select(F.pmod("part", F.lit(tasks)).alias("task"), "part", "side", "grams", "copies", "text")
+        .select(F.pmod("part", F.lit(tasks)).alias("task"), "part", "side", "band", "bands", "grams", "copies", "text")
         .groupBy("task")
         .applyInArrow(_verifier(size, similarity), "grams binary, links long, root binary"),
         "compared-sets",
