@@ -28,7 +28,7 @@ def test_hand_worked_windows(spark, gap):
     out = out.withColumns({"mp": part["y_roll_mean_3"], "sp": part["y_roll_std_3"]})
     full = win.rolling_columns(keys, [3], full=True)
     out = out.withColumns({"mf": full["y_roll_mean_3"], "sf": full["y_roll_std_3"]})
-    out = out.withColumns(win.ewma_columns(keys, [3]))
+    out = win.ewma(out, keys, [3])
     rows = [r for r in out.where(F.col("k") == "a").orderBy("ds").collect()]
     assert [r.y_lag_3 for r in rows] == [None, None, None, 10, 20]
     assert [r.y_diff_3 for r in rows] == [None, None, None, 30, 10]
@@ -46,17 +46,20 @@ def test_impute_mean(spark):
     assert out[0].y_lag_3 == 15 and out[0].y_diff_3 == 20 and out[0].y_roll_mean_3 == 13.75
 
 
-def test_ewma_long_series_matches_recurrence(spark):
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_ewma_of_long_series_matches_recurrence(spark, keys):
+    """Over 1,000 rows the shorter spans fill several blocks; some values are missing, the first one too."""
     rnd = random.Random(7)
-    ys = [rnd.randint(0, 100) for _ in range(1000)]
-    df = frame(spark, ys).withColumns(win.ewma_columns(["k"], [7, 14]))
-    got = [r for r in df.orderBy("ds").collect()]
-    for span, col in ((7, "y_ewm_7"), (14, "y_ewm_14")):
-        a = 2 / (span + 1)
-        e = ys[0]
-        for i, y in enumerate(ys):
-            e = y if i == 0 else (1 - a) * e + a * y
-            assert abs(getattr(got[i], col) - e) <= 1e-9 * max(1, abs(e))
+    ys = [None, *(rnd.choice([None, 0, rnd.randint(-100, 100), 10**9]) for _ in range(1000))]
+    spans = (1, 1.5, 3, 7, 14, 1000)
+    got = win.ewma(frame(spark, ys), keys, spans).orderBy("ds").collect()
+    late = win.ewma(frame(spark, ys), keys, (3,), shift=1).orderBy("ds").collect()
+    assert [r["y_ewm_3"] for r in late] == [None, *(r["y_ewm_3"] for r in got[:-1])]
+    for span in spans:
+        a, e = 2 / (span + 1), None
+        for row, y in zip(got, ys, strict=True):
+            e = e if y is None else y if e is None else (1 - a) * e + a * y
+            assert row[f"y_ewm_{span}"] == (None if e is None else pytest.approx(e, rel=1e-9, abs=1e-6))
 
 
 def test_fill_calendar_and_split(spark):

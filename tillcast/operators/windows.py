@@ -1,14 +1,14 @@
 """Row-based window features: lags, differences, rolling statistics and EWMA.
 
-Frames count rows of a series in date order, not days. All expressions of one
-call share a single window specification, so Spark sorts each series once.
+Frames count rows of a series in date order, not days. Except for the EWMA, all expressions
+of one call share a single window specification, so Spark sorts each series once.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.series import series_window
@@ -49,45 +49,6 @@ def rolling_columns(keys: list[str], ns, full: bool, target: str = "y") -> dict[
     return out
 
 
-def ewma_horizon(span: float, tolerance: float = 1e-16) -> int:
-    """Rows after which the weight of older history falls below ``tolerance``."""
-    alpha = 2.0 / (span + 1.0)
-    if alpha >= 1.0:
-        return 0
-    return int(math.ceil(math.log(tolerance) / math.log(1.0 - alpha)))
-
-
-def ewma_column(keys: list[str], span: float, target: str = "y") -> Column:
-    """Exponentially weighted mean: ``e[0] = y[0]``, ``e[t] = (1 - a) e[t-1] + a y[t]``, ``a = 2/(span+1)``.
-
-    Spark has no recursive window, so each row folds the recurrence over a
-    bounded frame of its last ``K + 1`` rows, seeded with the frame's first
-    value. For rows within ``K`` of the series start the frame starts at row 0
-    and the result is exact; later the ignored weight ``(1 - a)^K`` is below
-    1e-16. Cost is linear in rows times ``K`` and stays in the JVM.
-    Window functions cannot nest, so a shifted EWMA is a ``lag`` over a column
-    holding this value (see :func:`ewma`).
-    """
-    w = series_window(keys)
-    alpha = 2.0 / (span + 1.0)
-    y = F.col(target).cast("double")
-    if alpha >= 1.0:
-        e = y
-    else:
-        k = ewma_horizon(span)
-        vals = F.collect_list(y).over(w.rowsBetween(-k, 0))
-        e = F.aggregate(
-            F.slice(vals, 2, k + 1),
-            F.element_at(vals, 1),
-            lambda acc, v: acc * (1.0 - alpha) + v * alpha,
-        )
-    return e
-
-
-def ewma_columns(keys: list[str], spans, target: str = "y") -> dict[str, Column]:
-    return {f"{target}_ewm_{s}": ewma_column(keys, s, target) for s in spans}
-
-
 def lags(df: DataFrame, keys: list[str], ks=(3, 7, 14, 30)) -> DataFrame:
     return df.withColumns(lag_columns(keys, ks))
 
@@ -104,11 +65,46 @@ def rolling_full(df: DataFrame, keys: list[str], ns=(3,)) -> DataFrame:
     return df.withColumns(rolling_columns(keys, ns, full=True))
 
 
+def _ewma_blocks(spans) -> list[tuple[int, list[float]]]:
+    """Block lengths for :func:`ewma`, each with the spans whose weights vanish over such a block."""
+    found: list[tuple[int, list[float]]] = []
+    for span in sorted(s for s in set(spans) if s > 1):
+        keep = 1.0 - 2.0 / (span + 1.0)
+        if not found or keep ** found[-1][0] > 1e-17:
+            found.append((math.ceil(math.log(1e-200) / math.log(keep)), []))
+        found[-1][1].append(span)
+    return found
+
+
 def ewma(df: DataFrame, keys: list[str], spans=(7, 14), shift: int = 0, target: str = "y") -> DataFrame:
-    """EWMA columns; with ``shift`` each row gets the value ``shift`` rows earlier."""
-    out = df.withColumns(ewma_columns(keys, spans, target))
+    """Exponentially weighted means: ``e[0] = y[0]``, ``e[t] = (1 - a) e[t-1] + a y[t]``, ``a = 2/(span+1)``.
+
+    With ``shift`` each row gets the value ``shift`` rows earlier. A null leaves the mean as it was.
+
+    ``e[t]`` is the sum of all values so far, weighted by ``a (1 - a)^(t - i)`` (the first by
+    ``(1 - a)^t``). As the weight is a product of a factor of ``i`` and one of ``t``, a running sum
+    gives it with the same work for every row. So that the factors stay within a double, series
+    are cut into blocks over which a weight shrinks to 1e-200. Each row adds up its own block so
+    far and the whole block before; older values no longer count.
+    """
+    w = series_window(keys)
+    y, past = F.col(target).cast("double"), w.rowsBetween(Window.unboundedPreceding, 0)
+    out = df.withColumn("_t", F.count(y).over(past) - 1)
+    out = out.withColumns({f"{target}_ewm_{s}": F.last(y, ignorenulls=True).over(past) for s in spans if s <= 1})
+    for length, shared in _ewma_blocks(spans):
+        keep = {s: 1.0 - 2.0 / (s + 1.0) for s in shared}
+        place = F.pmod("_t", F.lit(length))
+        weights = {s: F.pow(F.lit(k), -place) * F.when(F.col("_t") == 0, 1.0).otherwise(1.0 - k) for s, k in keep.items()}
+        out = out.withColumns({"_block": F.floor(F.col("_t") / length)} | {f"_part_{i}": y * weights[s] for i, s in enumerate(shared)})
+        block = Window.partitionBy(*keys, "_block").orderBy("ds").rowsBetween(Window.unboundedPreceding, 0)
+        out = out.withColumns({f"_own_{i}": F.sum(f"_part_{i}").over(block) for i in range(len(shared))})
+        before = Window.partitionBy(*keys).orderBy("_block").rangeBetween(-1, -1)
+        out = out.withColumns({f"_before_{i}": F.coalesce(F.sum(f"_part_{i}").over(before), F.lit(0.0)) for i in range(len(shared))})
+        sums = {s: F.col(f"_own_{i}") + F.col(f"_before_{i}") * keep[s] ** length for i, s in enumerate(shared)}
+        out = out.withColumns({f"{target}_ewm_{s}": total * F.pow(F.lit(keep[s]), place) for s, total in sums.items()})
+        out = out.drop("_block", *[f"_{c}_{i}" for c in ("part", "own", "before") for i in range(len(shared))])
+    out = out.drop("_t")
     if shift:
-        w = series_window(keys)
         names = [f"{target}_ewm_{s}" for s in spans]
         out = out.withColumns({n: F.lag(n, shift).over(w) for n in names})
     return out

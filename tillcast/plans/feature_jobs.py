@@ -105,7 +105,7 @@ def rolling_std_full(spark: SparkSession, data_dir: str, ns=(3,)) -> DataFrame:
 
 def ewma(spark: SparkSession, data_dir: str, spans=(7, 14)) -> DataFrame:
     """Exponentially weighted means of the sparse signed series, current value included."""
-    return _with(signed_sparse(spark, data_dir), win.ewma_columns(K, spans))
+    return win.ewma(signed_sparse(spark, data_dir), K, spans).select(*K, "ds", *[f"y_ewm_{s}" for s in spans])
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
