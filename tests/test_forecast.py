@@ -139,3 +139,14 @@ def test_accuracy_by_horizon_matches_brute_force(spark):
 def test_r_squared_of_high_levels(spark):
     df = spark.createDataFrame([(100000.0, 100000.0), (100001.0, 100001.0), (100002.0, 100001.0)], "y double, p double")
     assert regression_metrics(df, [], "y", "p").first().r2 == pytest.approx(0.5)
+
+
+def test_features_of_the_day_share_a_code(spark):
+    day, noise = np.arange(30_000) % 700, np.random.default_rng(1).random((2, 30_000))
+    values = np.column_stack([day % 7, day // 30, noise[0], day % 365, noise[1]]).astype("float64")
+    rows = spark.createDataFrame(values, "a double, b double, c double, d double, e double")
+    coding = mdl._feature_codes(rows, values, mdl.feature_edges(values, 32))
+    assert coding.groups == [[0, 1, 3], [2, 4]]
+    codes = coding.codes(rows.toArrow().combine_chunks().to_batches()[0])
+    for column, edges, (group, bins) in zip(values.T, coding.edges, coding.bins()):
+        assert (bins[codes[group]] == np.searchsorted(edges, column)).all()

@@ -8,10 +8,12 @@
   then renews every leaf with the ``q``-quantile of the residuals in it (a grouped
   ``percentile_approx``) and adds it times the learning rate.
 
-One model is trained on the rows of all series together. Features are binned once, to a
-byte each. Trees grow level by level: tasks count their rows by node, feature and bin,
-Spark adds the counts up, and the best splits follow from the sums. Models that are trained
-together share these passes, so time and disk grow with the rows, not with rows times models.
+One model is trained on the rows of all series together. Features are binned once. Those
+whose bins go together, such as all that follow from the date, share one code, so a row has a
+few codes instead of a bin for each feature. Trees grow level by level: tasks count their rows
+by node and code, from which the counts by feature and bin follow, Spark adds these up, and
+the best splits follow from the sums. Models that are trained together share these passes, so
+time and disk grow with the rows, not with rows times models.
 
 Trained models are saved as JSON with their feature order. :class:`TreeEnsemble`, plain
 NumPy arrays, scores pandas batches inside ``mapInPandas``. Only sums, tree structures and
@@ -21,6 +23,7 @@ the rows that bin thresholds are taken from reach the driver.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -34,7 +37,11 @@ from tillcast.session import run_folder
 
 MISSING = -1e12  # stands for a null feature
 THRESHOLD_ROWS = 100_000
-# Many training rows in one: their bin codes by feature, labels, and predictions by model.
+SHARED_CODES = 2048  # features share a code while it takes about this many values
+MOST_CODES = 1 << 14
+BLOCK_ROWS = 100_000
+QUANTILE_POINTS = 5000
+# Many training rows in one: their codes by group of features, labels, and predictions by model.
 BLOCKS = "codes binary, y binary, f binary"
 
 
@@ -240,8 +247,97 @@ def _filled(x: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(x), MISSING, x)
 
 
-def _block(codes: bytes, y: bytes, f: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([v], pa.binary()) for v in (codes, y, f.tobytes())], ["codes", "y", "f"])
+def _large_batches(batches) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``BLOCK_ROWS`` or more, except for the last."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= BLOCK_ROWS:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, n = [], 0
+    if n:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+@dataclass
+class FeatureCodes:
+    """Bins of features, of which each group of features shares one code.
+
+    ``keys`` lists per group the combinations of bins that occur, in order. A code is a place in
+    this list. A combination is written as one number, whose digits are the bins.
+    """
+
+    edges: list[np.ndarray]
+    groups: list[list[int]]
+    keys: list[np.ndarray] = field(default_factory=list)
+
+    def combinations(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """Per group the combination of each row."""
+        for group in self.groups:
+            key = np.zeros(batch.num_rows, "int64")
+            for j in group:
+                key *= len(self.edges[j]) + 1
+                key += np.searchsorted(self.edges[j], _filled(batch.column(j).to_numpy(zero_copy_only=False)))
+            yield key
+
+    def codes(self, batch: pa.RecordBatch) -> np.ndarray:
+        return np.stack([np.searchsorted(keys, key) for keys, key in zip(self.keys, self.combinations(batch))]).astype("uint16")
+
+    def bins(self) -> list[tuple[int, np.ndarray]]:
+        """Per feature its group, and its bin for each code of that group."""
+        found = {}
+        for at, (group, keys) in enumerate(zip(self.groups, self.keys)):
+            for j in reversed(group):
+                keys, own = np.divmod(keys, len(self.edges[j]) + 1)
+                found[j] = at, own
+        return [found[j] for j in range(len(self.edges))]
+
+
+def _feature_groups(values: np.ndarray, edges: list[np.ndarray]) -> list[list[int]]:
+    """Groups of features that have few combinations of bins in some rows."""
+    bins = [np.searchsorted(e, column) for e, column in zip(edges, values.T)]
+    left, groups = list(range(len(edges))), []
+    while left:
+        group = [left.pop(0)]
+        key, most = bins[group[0]], len(edges[group[0]]) + 1
+        for j in list(left):
+            size = len(edges[j]) + 1
+            joint = key * size + bins[j]
+            if most * size < 1 << 62 and len(np.unique(joint)) <= SHARED_CODES:
+                group.append(j)
+                left.remove(j)
+                key, most = joint, most * size
+        groups.append(group)
+    return groups
+
+
+def _feature_codes(rows: DataFrame, some: np.ndarray, edges: list[np.ndarray]) -> FeatureCodes:
+    """Codes for all rows; ``some`` of them tell which features share one."""
+    coding = FeatureCodes(edges, _feature_groups(some[:20_000], edges))
+
+    def combinations(batches):
+        seen = [np.empty(0, "int64") for _ in coding.groups]
+        for batch in _large_batches(batches):
+            for i, key in enumerate(coding.combinations(batch)):
+                if len(seen[i]) <= MOST_CODES:
+                    seen[i] = np.union1d(seen[i], key)
+        for i, keys in enumerate(seen):
+            keys = keys[: MOST_CODES + 1]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), i)), pa.array(keys)], ["at", "key"])
+
+    found = rows.mapInArrow(combinations, "at long, key long").distinct().toArrow()
+    at, key = found["at"].to_numpy(), found["key"].to_numpy()
+    groups, keys = [], []
+    for i, group in enumerate(coding.groups):
+        own = np.sort(key[at == i])
+        if len(own) <= MOST_CODES:
+            groups.append(group)
+            keys.append(own)
+        else:  # more than some rows showed: each feature has its own code
+            groups += [[j] for j in group]
+            keys += [np.arange(len(edges[j]) + 1) for j in group]
+    return FeatureCodes(edges, groups, keys)
 
 
 def _tree(tree: dict, values: np.ndarray) -> dict[str, np.ndarray]:
@@ -293,23 +389,34 @@ def _new_tree() -> dict:
     return {"feature": [-1], "bin": [0], "threshold": [0.0], "left": [-1], "right": [-1], "n": [0.0], "s": [0.0]}
 
 
-def _nodes(tree: dict, codes: np.ndarray) -> np.ndarray:
-    """The node of ``tree`` that each row has come to."""
-    feature, last, left, right = (np.asarray(tree[c]) for c in ("feature", "bin", "left", "right"))
-    rows, node = np.arange(codes.shape[1]), np.zeros(codes.shape[1], dtype="int64")
-    while True:
-        inner = left[node] >= 0
-        if not inner.any():
-            return node
-        goes_left = codes[feature[node], rows] <= last[node]
-        node = np.where(inner, np.where(goes_left, left[node], right[node]), node)
+class _Paths:
+    """Leads rows down a tree: ``next`` holds for each node and code the node that follows."""
 
+    def __init__(self, tree: dict, bins: list[tuple[int, np.ndarray]]):
+        feature, self.depth = tree["feature"], _depth(tree["left"], tree["right"])
+        self.group = np.array([bins[j][0] if j >= 0 else 0 for j in feature])
+        self.span = max((len(own) for _, own in bins), default=1)
+        self.next = np.repeat(np.arange(len(feature), dtype="uint16")[:, None], self.span, axis=1)
+        for node, j in enumerate(feature):
+            if j >= 0:
+                own = bins[j][1]
+                self.next[node, : len(own)] = np.where(own <= tree["bin"][node], tree["left"][node], tree["right"][node])
 
-def _blocks(batch: pa.RecordBatch, width: int, fits: int):
-    """Bin codes, labels and predictions of a batch; each of its rows holds many training rows."""
+    def nodes(self, codes: np.ndarray) -> np.ndarray:
+        """The node that each row has come to."""
+        n = codes.shape[1]
+        node, rows, flat, following = np.zeros(n, "int64"), np.arange(n), codes.ravel(), self.next.ravel()
+        start, first = self.group * n, np.arange(len(self.next)) * self.span
+        for _ in range(self.depth):
+            node = following[first[node] + flat[start[node] + rows]].astype("int64")
+        return node
+
+
+def _blocks(batch: pa.RecordBatch, groups: int, fits: int):
+    """Codes, labels and predictions of a batch; each of its rows holds many training rows."""
     for codes, y, f in zip(*(batch.column(c) for c in ("codes", "y", "f"))):
         y = np.frombuffer(y.as_buffer(), "float64")
-        yield np.frombuffer(codes.as_buffer(), "uint8").reshape(width, len(y)), y, np.frombuffer(f.as_buffer(), "float64").reshape(fits, len(y))
+        yield np.frombuffer(codes.as_buffer(), "uint16").reshape(groups, len(y)), y, np.frombuffer(f.as_buffer(), "float64").reshape(fits, len(y))
 
 
 def _best_splits(tree: dict, open_nodes: list[int], n: np.ndarray, s: np.ndarray, edges: list[np.ndarray], min_instances: int) -> list[int]:
@@ -339,8 +446,9 @@ def _best_splits(tree: dict, open_nodes: list[int], n: np.ndarray, s: np.ndarray
     return new
 
 
-def _grow_trees(cur: DataFrame, fits: list[Fit], edges: list[np.ndarray], going: list[bool]) -> list[dict]:
+def _grow_trees(cur: DataFrame, fits: list[Fit], coding: FeatureCodes, going: list[bool]) -> list[dict]:
     """One more tree for each model that is still going. A level of all trees reads the rows once."""
+    edges, codes_of = coding.edges, [len(keys) for keys in coding.keys]
     width, bins = len(edges), max((len(e) for e in edges), default=0) + 1
     trees, nodes = [_new_tree() for _ in fits], [[0] if goes else [] for goes in going]
     for depth in range(max(f.params.max_depth for f in fits)):
@@ -349,70 +457,105 @@ def _grow_trees(cur: DataFrame, fits: list[Fit], edges: list[np.ndarray], going:
             break
 
         def count(batches, nodes=nodes):
-            sizes = [len(found) * width * bins for found in nodes]
-            n, s = [np.zeros(size) for size in sizes], [np.zeros(size) for size in sizes]
+            own_bins = coding.bins()
+            paths = [_Paths(tree, own_bins) for tree in trees]
+            # The last place is for rows at leaves, which are done.
+            n, s = [[[np.zeros((len(found) + 1) * size) for size in codes_of] for found in nodes] for _ in range(2)]
             places = []
             for tree, found in zip(trees, nodes):
-                place = np.full(len(tree["feature"]), -1)
+                place = np.full(len(tree["feature"]), len(found))
                 place[found] = np.arange(len(found))
                 places.append(place)
             for batch in batches:
-                for codes, y, f in _blocks(batch, width, len(fits)):
+                for codes, y, f in _blocks(batch, len(codes_of), len(fits)):
                     for i, fit in enumerate(fits):
                         if not nodes[i]:
                             continue
-                        place, g = places[i][_nodes(trees[i], codes)], fit.gradient(y - f[i])
-                        if (place < 0).any():
-                            here = place >= 0
-                            place, g, part = place[here], g[here], codes[:, here]
-                        else:
-                            part = codes
-                        shape = (len(nodes[i]), width, bins)
-                        own_n, own_s = n[i].reshape(shape), s[i].reshape(shape)
-                        if fit.q is None:
-                            start = place * bins
-                            for j in range(width):
-                                cell = start + part[j]
-                                own_n[:, j] += np.bincount(cell, minlength=shape[0] * bins).reshape(-1, bins)
-                                own_s[:, j] += np.bincount(cell, g, shape[0] * bins).reshape(-1, bins)
-                        else:  # two values: one count gives both sums
-                            start = (place + shape[0] * g.astype("int64")) * bins
-                            for j in range(width):
-                                below, above = np.bincount(start + part[j], minlength=2 * shape[0] * bins).reshape(2, -1, bins)
-                                own_n[:, j] += below + above
-                                own_s[:, j] += above
-            n, s = np.concatenate(n), np.concatenate(s)
-            cell = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n[cell]), pa.array(s[cell])], ["cell", "n", "s"])
-
-        found = cur.mapInArrow(count, "cell long, n double, s double").groupBy("cell").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).toPandas()
-        sums = np.zeros((2, sum(map(len, nodes)), width, bins))
-        sums.reshape(2, -1)[:, found["cell"]] = found["n"], found["s"]
+                        place, g = places[i][paths[i].nodes(codes)], fit.gradient(y - f[i])
+                        if fit.q is not None:  # two values: one count gives both sums
+                            place += (len(nodes[i]) + 1) * g.astype("int64")
+                        for at, size in enumerate(codes_of):
+                            cell, cells = place * size + codes[at], (len(nodes[i]) + 1) * size
+                            if fit.q is None:
+                                n[i][at] += np.bincount(cell, minlength=cells)
+                                s[i][at] += np.bincount(cell, g, cells)
+                            else:
+                                below, above = np.bincount(cell, minlength=2 * cells).reshape(2, -1)
+                                n[i][at] += below + above
+                                s[i][at] += above
+            start = 0
+            for i, found in enumerate(nodes):
+                if not found:
+                    continue
+                sums = np.zeros((len(found), 2, width, bins))
+                for j, (at, own) in enumerate(own_bins):
+                    cell = (np.arange(len(found))[:, None] * bins + own).ravel()
+                    for k, counted in enumerate((n[i][at], s[i][at])):
+                        sums[:, k, j] = np.bincount(cell, counted[: len(cell)], len(found) * bins).reshape(-1, bins)
+                at = np.arange(start, start + len(found))
+                start += len(found)
+                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array([v.tobytes() for v in sums], pa.binary())], ["node", "sums"])
+
+        def add(parts):
+            total = sum(np.frombuffer(v.as_buffer(), "float64") for v in parts["sums"])
+            return pa.table({"node": parts["node"].slice(0, 1), "sums": pa.array([total.tobytes()], pa.binary())})
+
+        sums = np.zeros((sum(map(len, nodes)), 2, width, bins))
+        for r in cur.mapInArrow(count, "node long, sums binary").groupBy("node").applyInArrow(add, "node long, sums binary").collect():
+            sums[r["node"]] = np.frombuffer(r["sums"], "float64").reshape(sums.shape[1:])
         start = 0
         for i, fit in enumerate(fits):
-            n, s = sums[:, start:start + len(nodes[i])]
+            own = sums[start:start + len(nodes[i])]
             start += len(nodes[i])
-            nodes[i] = _best_splits(trees[i], nodes[i], n, s, edges, fit.params.min_instances)
+            nodes[i] = _best_splits(trees[i], nodes[i], own[:, 0], own[:, 1], edges, fit.params.min_instances)
     return trees
 
 
-def _leaf_steps(cur: DataFrame, fits: list[Fit], trees: list[dict], width: int) -> list[np.ndarray]:
-    """The value of every node as a leaf: a quantile of its residuals, or their shrunken mean."""
+def _leaf_steps(cur: DataFrame, fits: list[Fit], trees: list[dict], coding: FeatureCodes, going: list[bool]) -> list[np.ndarray]:
+    """The value of every node as a leaf: a quantile of its residuals, or their shrunken mean.
+
+    A task sends the sorted residuals of each leaf, or ``QUANTILE_POINTS`` of them at even
+    distances. So the quantile is exact for small leaves, and its rank is off by at most one
+    in 10,000 for large ones.
+    """
+    wanted = [i for i, fit in enumerate(fits) if fit.q is not None and going[i]]
 
     def residuals(batches):
+        own_bins = coding.bins()
+        paths, held = {i: _Paths(trees[i], own_bins) for i in wanted}, {i: [] for i in wanted}
         for batch in batches:
-            for codes, y, f in _blocks(batch, width, len(fits)):
-                for i, fit in enumerate(fits):
-                    if fit.q is not None:
-                        node = _nodes(trees[i], codes).astype("int32")
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(y), i, "int32")), pa.array(node), pa.array(y - f[i])], ["fit", "node", "resid"])
-
+            for codes, y, f in _blocks(batch, len(coding.groups), len(fits)):
+                for i in wanted:
+                    held[i].append((paths[i].nodes(codes).astype("uint16"), y - f[i]))
+        for i in wanted:
+            if not held[i]:
+                continue
+            node, resid = (np.concatenate(v) for v in zip(*held.pop(i)))
+            resid, ends = resid[np.argsort(node, kind="stable")], np.cumsum(np.bincount(node))
+            for leaf, (start, end) in enumerate(zip([0, *ends], ends)):
+                if start < end:
+                    each = -(-(end - start) // QUANTILE_POINTS)
+                    at = np.arange(0, end - start, each)
+                    points = np.sort(resid[start:end])[np.minimum(at + each // 2, end - start - 1)]
+                    yield pa.RecordBatch.from_pylist([{"fit": i, "node": leaf, "n": int(end - start), "each": int(each), "points": points.tobytes()}], sent)
+
+    def quantile(key, parts):
+        points = [np.frombuffer(v.as_buffer(), "float64") for v in parts["points"]]
+        counts = [np.full(len(v), each) for v, each in zip(points, parts["each"].to_pylist())]
+        for count, n in zip(counts, parts["n"].to_pylist()):
+            count[-1] -= count.sum() - n
+        points, counts = np.concatenate(points), np.concatenate(counts)
+        order = np.argsort(points)
+        upto = np.cumsum(counts[order])
+        rank = max(int(np.ceil(fits[key[0].as_py()].q * upto[-1])), 1)
+        return pa.table({"fit": [key[0].as_py()], "node": [key[1].as_py()], "step": [points[order][np.searchsorted(upto, rank)]]})
+
+    sent = pa.schema([("fit", pa.int64()), ("node", pa.int64()), ("n", pa.int64()), ("each", pa.int64()), ("points", pa.binary())])
     steps = [np.array(t["s"]) / (np.array(t["n"]) + fit.params.l2) if fit.q is None else np.zeros(len(t["n"])) for fit, t in zip(fits, trees)]
-    levels = sorted({fit.q for fit in fits if fit.q is not None})
-    if levels:
-        found = cur.mapInArrow(residuals, "fit int, node int, resid double").groupBy("fit", "node")
-        for r in found.agg(F.percentile_approx("resid", levels, 10000).alias("steps")).collect():
-            steps[r["fit"]][r["node"]] = r["steps"][levels.index(fits[r["fit"]].q)]
+    if wanted:
+        found = cur.mapInArrow(residuals, "fit long, node long, n long, each long, points binary").groupBy("fit", "node")
+        for r in found.applyInArrow(quantile, "fit long, node long, step double").collect():
+            steps[r["fit"]][r["node"]] = r["step"]
     return steps
 
 
@@ -424,8 +567,8 @@ def fit_boosted(spark: SparkSession, train: DataFrame, feature_cols: list[str],
     is changed. Pinball loss: trees fit the sign of the residual and every leaf gets the
     ``q``-quantile of its residuals. Null features count as ``MISSING``, below every other value.
 
-    Features are binned once, to a byte each, with thresholds taken from up to
-    ``THRESHOLD_ROWS`` rows; all rows train. Each round writes the rows with the new predictions
+    Features are binned once, with thresholds taken from up to ``THRESHOLD_ROWS`` rows; all
+    rows train. Each round writes the rows with the new predictions
     next to the first model and deletes the copy before.
     """
     y = F.col(label).cast("double")
@@ -435,32 +578,33 @@ def fit_boosted(spark: SparkSession, train: DataFrame, feature_cols: list[str],
     for fit, base in zip(fits, bases):
         fit.base = float(base)
     some = rows.drop("y") if n <= THRESHOLD_ROWS else rows.drop("y").sample(THRESHOLD_ROWS / n, fits[0].params.seed)
-    edges = feature_edges(_filled(some.toPandas().to_numpy(dtype="float64")), max(fit.params.max_bins for fit in fits))
-    width = len(edges)
+    some = _filled(np.column_stack([c.to_numpy() for c in some.toArrow().columns]).astype("float64"))
+    coding = _feature_codes(rows.drop("y"), some, feature_edges(some, max(fit.params.max_bins for fit in fits)))
 
     def binned(batches):
-        for batch in batches:
-            if batch.num_rows:
-                columns = [_filled(batch.column(j).to_numpy(zero_copy_only=False)) for j in range(width)]
-                codes = np.stack([np.searchsorted(e, x) for e, x in zip(edges, columns)]).astype("uint8")
-                f = np.repeat([fit.base for fit in fits], batch.num_rows)
-                yield _block(codes.tobytes(), batch.column(width).to_numpy().tobytes(), f)
+        for batch in _large_batches(batches):
+            f = np.repeat([fit.base for fit in fits], batch.num_rows)
+            held = coding.codes(batch), batch.column("y").to_numpy(), f
+            yield pa.RecordBatch.from_arrays([pa.array([v.tobytes()], pa.binary()) for v in held], ["codes", "y", "f"])
 
     steps = run_folder(spark, fits[0].path)
     cur = steps.write(rows.mapInArrow(binned, BLOCKS))
     for m in range(max(fit.params.rounds for fit in fits)):
         going = [m < fit.params.rounds for fit in fits]
-        trees = _grow_trees(cur, fits, edges, going)
-        leaves = _leaf_steps(cur, fits, trees, width)
+        trees = _grow_trees(cur, fits, coding, going)
+        leaves = _leaf_steps(cur, fits, trees, coding, going)
         for fit, tree, values, goes in zip(fits, trees, leaves, going):
             if goes:
                 fit.trees.append(_tree(tree, values))
 
         def moved(batches, trees=trees, leaves=leaves, going=going):
+            own_bins = coding.bins()
+            paths = [_Paths(tree, own_bins) for tree in trees]
             for batch in batches:
-                for at, (codes, _, f) in enumerate(_blocks(batch, width, len(fits))):
-                    now = [f[i] + fit.params.learning_rate * leaves[i][_nodes(trees[i], codes)] if going[i] else f[i] for i, fit in enumerate(fits)]
-                    yield _block(batch.column("codes")[at].as_py(), batch.column("y")[at].as_py(), np.concatenate(now))
+                for at, (codes, _, f) in enumerate(_blocks(batch, len(coding.groups), len(fits))):
+                    now = [f[i] + fit.params.learning_rate * leaves[i][paths[i].nodes(codes)] if going[i] else f[i] for i, fit in enumerate(fits)]
+                    same = [batch.column(c).slice(at, 1) for c in ("codes", "y")]
+                    yield pa.RecordBatch.from_arrays([*same, pa.array([np.concatenate(now).tobytes()], pa.binary())], ["codes", "y", "f"])
 
         if m + 1 < max(fit.params.rounds for fit in fits):
             cur = steps.write(cur.mapInArrow(moved, BLOCKS))
