@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import dates, text
 from tillcast.operators import ledger as led
+from tillcast.operators import quality
 from tillcast.operators import series as ser
 from tillcast.sources import logs
 
@@ -125,3 +126,8 @@ def test_incomplete_files(spark):
     lines = spark.createDataFrame([("a.txt", 1, "abc"), ("b.txt", 1, "abc"), ("e.txt", 1, "x")], "path string, line_no int, line string")
     got = sorted(r.path for r in logs.incomplete_files(listing, lines).collect())
     assert got == ["b.txt", "c.TXT"]
+
+
+def test_rejected_lines_are_cleaned_once(spark):
+    lines = spark.createDataFrame([("a.txt", 1, "13/01/2024,s,k,d,2")], "path string, line_no int, line string")
+    assert quality.rejected_lines(lines)._jdf.queryExecution().optimizedPlan().toString().count("makeValid") == 1

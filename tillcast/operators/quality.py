@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import dates, text
+from tillcast.operators.ledger import keep_if
 from tillcast.sources.logs import is_text_log
 
 
@@ -20,14 +21,14 @@ def rejected_lines(lines: DataFrame, min_fields: int = 5) -> DataFrame:
     """
     staged = lines.select("path", "line_no", "line", text.clean_line("line").alias("_c"))
     staged = staged.select("path", "line_no", "line", "_c", text.split_fields("_c").alias("_p"))
-    ds = dates.parse_date_strict(text.field(F.col("_p"), 0))
+    staged = staged.select("path", "line_no", "line", "_c", F.size("_p").alias("_n"), text.field(F.col("_p"), 0).alias("_d"))
     reason = (
         F.when(F.col("_c") == "", F.lit("blank"))
-        .when(F.size("_p") < min_fields, F.lit("short"))
-        .when(ds.isNull(), F.lit("bad_date"))
+        .when(F.col("_n") < min_fields, F.lit("short"))
+        .when(dates.parse_date_strict("_d").isNull(), F.lit("bad_date"))
     )
-    staged = staged.select("path", "line_no", reason.alias("reason"), "line")
-    return staged.where(F.col("reason").isNotNull())
+    staged = staged.select("path", "line_no", "line", reason.alias("_r"))
+    return staged.select("path", "line_no", keep_if(F.col("_r").isNotNull(), reason=F.col("_r"), line=F.col("line")))
 
 
 def duplicate_files(lines: DataFrame) -> DataFrame:
