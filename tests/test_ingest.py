@@ -131,3 +131,9 @@ def test_incomplete_files(spark):
 def test_rejected_lines_are_cleaned_once(spark):
     lines = spark.createDataFrame([("a.txt", 1, "13/01/2024,s,k,d,2")], "path string, line_no int, line string")
     assert quality.rejected_lines(lines)._jdf.queryExecution().optimizedPlan().toString().count("makeValid") == 1
+
+
+def test_lenient_dates_are_parsed_once_and_without_errors(spark):
+    lines = spark.createDataFrame([("a.txt", 1, "13/01/2024,s,k,d,2")], "path string, line_no int, line string")
+    plan = led.baseline_records(led.ingest_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan and plan.count("^[0-9]{1,2}/[0-9]{1,2}/") == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -16,13 +17,23 @@ MIN_DATE = dt.date(1678, 1, 1)
 MAX_DATE = dt.date(2261, 12, 31)
 
 
+def _year_first(s: Column, month_first: bool) -> Column:
+    """``d/M/yyyy``, or ``M/d/yyyy``, with the year first and dashes, as a cast reads it."""
+    pair, year = F.substring_index(s, "/", 2), F.substring_index(s, "/", -1)
+    if month_first:
+        return F.concat(year, F.lit("-"), F.replace(pair, F.lit("/"), F.lit("-")))
+    return F.concat(year, F.lit("-"), F.substring_index(pair, "/", -1), F.lit("-"), F.substring_index(pair, "/", 1))
+
+
 @dataclass(frozen=True)
 class DateFormat:
     """One accepted text layout: an anchored Java regex that must match the whole
     text, and the Spark datetime pattern that reads the text it matched.
 
     ``extract`` names the regex groups that are joined by ``joiner`` before
-    parsing, which lets a format drop parts such as a trailing ``Z``.
+    parsing, which lets a format drop parts such as a trailing ``Z``. ``cast`` reads the
+    text by itself instead. Casts give null for a day that doesn't exist, where the parser of
+    a pattern raises and catches an error, which takes many times as long.
     """
 
     name: str
@@ -31,6 +42,7 @@ class DateFormat:
     extract: tuple[int, ...] = ()
     joiner: str = " "
     has_time: bool = False
+    cast: Callable[[Column], Column] | None = None
 
     def parse(self, s: Column) -> Column:
         """The date of ``s`` when it has this layout, else null."""
@@ -39,6 +51,8 @@ class DateFormat:
     def parse_matched(self, s: Column) -> Column:
         """The date of text already known to match :attr:`regex`."""
         text = s
+        if self.cast:
+            return self.cast(s)
         if self.extract:
             text = F.concat_ws(self.joiner, *[F.regexp_extract(s, self.regex, g) for g in self.extract])
         if self.has_time:
@@ -48,16 +62,17 @@ class DateFormat:
         return parsed
 
 
-DAY_FIRST = DateFormat("day_first", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "d/M/yyyy")
-ISO_DATE = DateFormat("iso_date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd")
+DAY_FIRST = DateFormat("day_first", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "d/M/yyyy", cast=lambda s: _year_first(s, False).try_cast("date"))
+ISO_DATE = DateFormat("iso_date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd", cast=lambda s: s.try_cast("date"))
 ISO_DATETIME = DateFormat(
     "iso_datetime",
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})Z?$",
     "yyyy-MM-dd HH:mm:ss",
     extract=(1, 2),
     has_time=True,
+    cast=lambda s: F.substring(s, 1, 19).try_cast("timestamp_ntz").cast("date"),
 )
-MONTH_FIRST = DateFormat("month_first", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy")
+MONTH_FIRST = DateFormat("month_first", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy", cast=lambda s: _year_first(s, True).try_cast("date"))
 
 # Default order for exported ledgers: ISO date, ISO date-time, then month-first.
 LENIENT_FORMATS = (ISO_DATE, ISO_DATETIME, MONTH_FIRST)
@@ -84,13 +99,10 @@ def parse_date_strict(c, month_first: bool = False) -> Column:
     parser runs once per value and only on text that can be a valid date.
     """
     s = F.col(c) if isinstance(c, str) else c
-    parts = F.split(s, "/", -1)
-    year = F.get(parts, 2)
-    day, month = (1, 0) if month_first else (0, 1)
+    year = F.substring_index(s, "/", -1)
     ok = s.rlike(DAY_FIRST.regex) & year.try_cast("int").between(MIN_DATE.year, MAX_DATE.year)
-    iso = F.concat_ws("-", year, F.lpad(F.get(parts, month), 2, "0"), F.lpad(F.get(parts, day), 2, "0"))
     # A string-to-date cast validates the calendar (31 February gives null).
-    return F.when(ok, iso.try_cast("date"))
+    return F.when(ok, _year_first(s, month_first).try_cast("date"))
 
 
 def parse_date_lenient(c, formats=LENIENT_FORMATS, stripped: bool = False) -> Column:
@@ -102,10 +114,11 @@ def parse_date_lenient(c, formats=LENIENT_FORMATS, stripped: bool = False) -> Co
     s = F.col(c) if isinstance(c, str) else c
     if not stripped:
         s = strip(s)
-    return in_range(_first_match(s, formats))
+    return in_range(first_match(s, formats))
 
 
-def _first_match(s: Column, formats) -> Column:
+def first_match(s: Column, formats) -> Column:
+    """The date of stripped text in the first format that matches it, of any year."""
     # The first format whose regex matches decides; a later one is not tried
     # even when the first fails to produce a real date (e.g. 2024-02-30).
     expr = None

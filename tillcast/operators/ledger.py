@@ -87,9 +87,11 @@ def baseline_records(ledger: DataFrame, keys: list[str] | None = None) -> DataFr
     """Typed rows as the baseline flow reads a ledger: lenient dates, signed amounts."""
     keys = ["store", "sku"] if keys is None else keys
     staged = ledger.select(*keys, text.strip("date_raw").alias("_d"), text.strip("value_raw").alias("_v"))
+    # The range check refers to the date twice; in a step of its own the date is parsed once.
+    staged = staged.select(*keys, "_v", dates.first_match(F.col("_d"), dates.LENIENT_FORMATS).alias("_ds"))
     return staged.select(
         *keys,
-        dates.parse_date_lenient("_d", stripped=True).alias("ds"),
+        dates.in_range(F.col("_ds")).alias("ds"),
         text.coerce_amount("_v", stripped=True).alias("y"),
     )
 
