@@ -59,3 +59,17 @@ def test_stream_daily_totals_updates_old_days(spark, scratch):
     want = {(r.store, r.sku, str(r.ds)): r.y for r in ser.daily_totals(recs, ["store", "sku"]).collect()}
     assert got == want
     assert got[("s1", "k1", "2024-01-02")] == 12
+
+
+def test_stream_state_has_a_partition_for_each_core(spark, scratch):
+    write(f"{scratch}/feed", list(FILES)[:1], time.time() - 100)
+    name, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set(name, str(cores + 9))
+    try:
+        query = sing.stream_daily_totals(spark, f"{scratch}/feed", f"{scratch}/totals", f"{scratch}/ckpt")
+        query.awaitTermination()
+        assert spark.conf.get(name) == str(cores + 9)
+    finally:
+        spark.conf.set(name, before)
+    assert {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]} == {cores}
