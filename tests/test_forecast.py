@@ -35,6 +35,16 @@ def test_stub_recursion(spark, column, mode, expected):
     assert all(r.pred_mean == 1000.0 for r in out)
 
 
+def test_many_tasks_forecast_series_of_different_horizons(spark):
+    days = spark.range(31 * 64).select(F.floor(F.col("id") / 31).alias("k"), F.expr("date_add(date'2024-01-01', int(id % 31))").alias("ds"), (F.col("id") % 31).alias("y"))
+    state = fc.forecast_state(days, ["k"], horizon=1).withColumn("horizon", (F.col("k") % 5 + 1).cast("int"))
+    out = fc.recursive_forecast(state, ["k"], {"pred_q50": mdl.ColumnModel("y_lag_3", 100.0)}, "target")
+    rows = out.withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in rows}) > 1
+    expected = [128, 129, 130, 228, 229]
+    assert sorted((r.k, r.ds, r.pred_q50) for r in rows) == [(k, dt.date(2024, 2, 1 + i), expected[i]) for k in range(64) for i in range(k % 5 + 1)]
+
+
 def test_mean_fed_back_without_median(spark):
     models = {"pred_mean": mdl.ConstantModel(1000.0), "pred_q10": mdl.ColumnModel("y_lag_3")}
     state = fc.forecast_state(history(spark), ["k"], horizon=6)

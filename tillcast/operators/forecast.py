@@ -151,9 +151,13 @@ def step_features(last_days, n, first_year, values, end, h, feature_day):
 
 
 def run_recursion(state: pd.DataFrame, keys: list[str], models: dict, feature_day: str) -> pd.DataFrame:
-    """Forecast every series of a pandas state batch to its own horizon."""
+    """Forecast every series of a pandas state batch to its own horizon.
+
+    The series with the longest horizons come first, so a step works on those that still need it.
+    """
     if state.empty:
         return pd.DataFrame(columns=[*keys, "ds", *PRED_COLS])
+    state = state.sort_values("horizon", ascending=False, kind="stable", ignore_index=True)
     last_days = pd.to_datetime(state["last_ds"]).to_numpy().astype("datetime64[D]")
     n = state["n"].to_numpy().astype("int64")
     first_year = state["first_year"].to_numpy().astype("int64")
@@ -164,15 +168,15 @@ def run_recursion(state: pd.DataFrame, keys: list[str], models: dict, feature_da
     feed = "pred_q50" if "pred_q50" in models else "pred_mean"
     outs = []
     for h in range(1, h_max + 1):
-        active = horizon >= h
+        going = np.count_nonzero(horizon >= h)
         end = TAIL + h - 1
-        days, frame = step_features(last_days, n, first_year, values, end, h, feature_day)
+        days, frame = step_features(last_days[:going], n[:going], first_year[:going], values[:going], end, h, feature_day)
         preds = {name: np.asarray(m.predict(frame), dtype="float64") for name, m in models.items()}
-        values[:, end] = preds[feed]
-        part = state.loc[active, keys].copy() if keys else pd.DataFrame(index=np.flatnonzero(active))
-        part["ds"] = days[active]
+        values[:going, end] = preds[feed]
+        part = state.loc[:going - 1, keys].copy() if keys else pd.DataFrame(index=range(going))
+        part["ds"] = days
         for c in PRED_COLS:
-            part[c] = preds[c][active] if c in preds else np.nan
+            part[c] = preds[c] if c in preds else np.nan
         outs.append(part)
     out = pd.concat(outs, ignore_index=True)
     out["ds"] = pd.to_datetime(out["ds"]).dt.date
@@ -184,7 +188,8 @@ def recursive_forecast(state: DataFrame, keys: list[str], models: dict, feature_
 
     ``models`` maps prediction names (``pred_q10``, ``pred_q50``, ``pred_q90``,
     ``pred_mean``) to objects with ``predict(frame) -> array``. The state is
-    hash-partitioned by series so many tasks share the work; models are
+    hash-partitioned by series, into one part for each core: a state is small but
+    takes long to forecast, so parts must not be merged by their size. Models are
     broadcast once.
     """
     bc = state.sparkSession.sparkContext.broadcast(models)
@@ -197,5 +202,6 @@ def recursive_forecast(state: DataFrame, keys: list[str], models: dict, feature_
             for start in range(0, len(pdf), series_per_batch):
                 yield run_recursion(pdf.iloc[start:start + series_per_batch].reset_index(drop=True), keys, ms, feature_day)
 
-    spread = state.repartition(*keys) if keys else state
+    # By a hash of the keys: Spark would leave out an exchange by the keys themselves if there was one before.
+    spread = state.repartition(state.sparkSession.sparkContext.defaultParallelism, F.hash(*keys)) if keys else state
     return spread.mapInPandas(run, schema)
