@@ -40,6 +40,7 @@ THRESHOLD_ROWS = 100_000
 SHARED_CODES = 2048  # features share a code while it takes about this many values
 MOST_CODES = 1 << 14
 BLOCK_ROWS = 100_000
+SCORED_ROWS = 2048
 QUANTILE_POINTS = 5000
 # Many training rows in one: their codes by group of features, labels, and predictions by model.
 BLOCKS = "codes binary, y binary, f binary"
@@ -89,18 +90,25 @@ class TreeEnsemble:
     quantile: float | None = None
 
     def predict_matrix(self, x: np.ndarray) -> np.ndarray:
+        """Lead each row down all trees at once, some thousand rows at a time."""
         out = np.full(x.shape[0], self.base, dtype="float64")
-        rows = np.arange(x.shape[0])
-        for w, t in zip(self.weights, self.trees):
-            node = np.zeros(x.shape[0], dtype="int64")
-            for _ in range(int(t["depth"])):
-                left = t["left"][node]
-                inner = left >= 0
-                if not inner.any():
-                    break
-                go_left = x[rows, np.maximum(t["feature"][node], 0)] <= t["threshold"][node]
-                node = np.where(inner, np.where(go_left, left, t["right"][node]), node)
-            out += w * t["value"][node]
+        if not self.trees:
+            return out
+        sizes = [len(t["feature"]) for t in self.trees]
+        roots = np.cumsum([0, *sizes[:-1]])
+        feature, threshold, left, right, value = (np.concatenate([t[c] for t in self.trees]) for c in ("feature", "threshold", "left", "right", "value"))
+        first, leaf = np.repeat(roots, sizes), left < 0
+        # Where a row goes from each node, by whether it passes the threshold; from a leaf to itself.
+        following = np.where(leaf, np.arange(len(leaf)), first + np.stack([right, left])).T.ravel()
+        feature = np.maximum(feature, 0)
+        for start in range(0, len(x), SCORED_ROWS):
+            some = np.ascontiguousarray(x[start:start + SCORED_ROWS])
+            flat, rows = some.ravel(), np.arange(len(some)) * x.shape[1]
+            node = np.repeat(roots[:, None], len(some), axis=1)
+            for _ in range(max(int(t["depth"]) for t in self.trees)):
+                node = following[2 * node + (flat[rows + feature[node]] <= threshold[node])]
+            for w, found in zip(self.weights, node):
+                out[start:start + SCORED_ROWS] += w * value[found]
         return out
 
     def predict(self, frame: pd.DataFrame) -> np.ndarray:
@@ -573,10 +581,11 @@ def fit_boosted(spark: SparkSession, train: DataFrame, feature_cols: list[str],
     """
     y = F.col(label).cast("double")
     rows = train.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(feature_cols)], y.alias("y"))
-    starts = [F.avg("y") if fit.q is None else F.percentile_approx("y", fit.q, 10000) for fit in fits]
-    n, *bases = rows.agg(F.count("*"), *starts).first()
-    for fit, base in zip(fits, bases):
-        fit.base = float(base)
+    levels = sorted({fit.q for fit in fits if fit.q is not None})
+    # One summary of the labels gives all quantiles.
+    n, mean, *found = rows.agg(F.count("*"), F.avg("y"), *([F.percentile_approx("y", levels, 10000)] if levels else [])).first()
+    for fit in fits:
+        fit.base = float(mean if fit.q is None else found[0][levels.index(fit.q)])
     some = rows.drop("y") if n <= THRESHOLD_ROWS else rows.drop("y").sample(THRESHOLD_ROWS / n, fits[0].params.seed)
     some = _filled(np.column_stack([c.to_numpy() for c in some.toArrow().columns]).astype("float64"))
     coding = _feature_codes(rows.drop("y"), some, feature_edges(some, max(fit.params.max_bins for fit in fits)))
