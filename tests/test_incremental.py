@@ -53,3 +53,19 @@ def test_sums_beyond_the_range_count_as_in_a_rebuild(spark, scratch):
     assert read(inc.read_series(spark, scratch)) == [(5, 2**62), (6, 1)]
     inc.withdraw_files(spark, scratch, ledger(spark, rows).select("path"))
     assert read(inc.read_series(spark, scratch)) == []
+
+
+def test_merge_reads_the_ledger_once_and_lists_files_without_dates(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+    rows = ledger(spark, [("a.txt", 1, "s", "k", "05/01/2024", "2"), ("b.txt", 1, "s", "j", "no date", "3")])
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    touched = inc.merge_files(spark, scratch, rows.mapInArrow(counted, rows.schema))
+    assert read.value == 2
+    assert [tuple(r) for r in touched.collect()] == [("s", "k")]
+    assert sorted(r.path for r in spark.read.parquet(f"{scratch}/files").collect()) == ["a.txt", "b.txt"]
+    assert [(r.sku, r.y) for r in inc.read_series(spark, scratch).collect()] == [("k", 2)]

@@ -4,7 +4,8 @@ A merge only adds rows to the store, all under the merge's number, and readers t
 latest. The store's tables are:
 
 * ``files``: ``(path)``, the merged files, also those without ledger rows.
-* ``contributions``: ``(store, sku, ds, path, y)``, each file's daily sums.
+* ``contributions``: ``(store, sku, ds, path, y)``, each file's daily sums. Rows without a date
+  have a null day and count for no series; they show that their file was read.
 * ``touched``: ``(store, sku)``, the series that gained or lost contributions.
 * ``series``: ``(store, sku, ds, y)``, the dense daily series of those, rebuilt.
 * ``merges``: one row per finished merge. Rows of other merges are ignored, so a merge
@@ -30,8 +31,8 @@ KEYS = ["store", "sku"]
 
 
 def file_contributions(ledger: DataFrame, keys: list[str] = KEYS) -> DataFrame:
-    """Daily sums of every file (strict day-first dates, sign stripped)."""
-    return ser.exact_sums(led.forecast_records(ledger, ["path", *keys]), ["path", *keys])
+    """Daily sums of every file (strict day-first dates, sign stripped), rows without a date under a null day."""
+    return ser.exact_sums(led.forecast_records(ledger, ["path", *keys]), ["path", *keys], drop_null_ds=False)
 
 
 def _current(spark: SparkSession, store: str, name: str, log: str, by: list[str]) -> DataFrame:
@@ -56,11 +57,13 @@ def merge_files(spark: SparkSession, store: str, ledger: DataFrame, keys: list[s
         df.withColumn("merge", F.lit(number)).write.mode("append").parquet(f"{store}/{name}")
         return spark.read.parquet(f"{store}/{name}").where(F.col("merge") == number).drop("merge")
 
-    paths = add((ledger if files is None else files).select("path").distinct(), "files")
+    # The ledger is parsed once, for its sums; these also name its files.
     contributions = add(file_contributions(ledger, keys), "contributions")
+    paths = add((contributions if files is None else files).select("path").distinct(), "files")
+    contributions = contributions.where(F.col("ds").isNotNull())
     touched = contributions.select(*keys)
     if known:
-        old = _current(spark, store, "contributions", "files", ["path"])
+        old = _current(spark, store, "contributions", "files", ["path"]).where(F.col("ds").isNotNull())
         # A corrected file may have lost series that it held before.
         touched = touched.unionByName(old.join(paths, "path", "left_semi").select(*keys))
         contributions = contributions.unionByName(old.join(paths, "path", "left_anti"))
