@@ -46,6 +46,21 @@ def test_stream_ledger_restarts_without_loss_or_duplicates(spark, scratch):
     assert len(streamed) == 7
 
 
+def test_streamed_files_are_split_once(spark, scratch, capsys):
+    # Made-up endings: with and without a line break, several of them, nothing at all, and a byte that isn't UTF-8.
+    files = {"a.txt": (b"x\n\ny\n", ["x", "", "y"]), "b.txt": (b"x\ny", ["x", "y"]), "c.txt": (b"x\n\n", ["x", ""]), "d.txt": (b"\n", [""]), "e.txt": (b"", []), "f.txt": (b"caf\xe9\n", ["caf\ufffd"])}
+    for name, (data, _) in files.items():
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(data)
+    whole = spark.read.format("text").options(**logs.TEXT_TREE_OPTIONS).load(scratch)
+    lines = logs.file_lines(whole, logs.qualified_uri(spark, scratch) + "/")
+    assert sorted(map(tuple, lines.collect())) == [(name, i, line) for name, (_, found) in files.items() for i, line in enumerate(found, 1)]
+    lines.explain()
+    # Once for each file, not again for each of its lines.
+    plan = capsys.readouterr().out
+    assert plan.count("split(value") == 1 and plan.index("Generate") < plan.index("split(value")
+
+
 def test_stream_daily_totals_updates_old_days(spark, scratch):
     root, table, ckpt = f"{scratch}/feed", f"{scratch}/totals", f"{scratch}/ckpt"
     names = [n for n in FILES if n.endswith(("a.txt", "b.TXT", "c.Txt"))]
