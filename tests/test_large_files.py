@@ -37,3 +37,15 @@ def test_ledger_of_one_large_file(spark, scratch, small_ranges):
         found = ingest_large_file(spark, f"{scratch}/all.txt", f"{scratch}/ledger")
     expected = sorted((i, *(line.split(",")[j] for j in (0, 1, 2, 4))) for i, line in enumerate(lines, 1) if line.count(",") > 3)
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_lines_of_a_range_need_not_meet_in_one_task(spark, scratch, capsys):
+    with open(f"{scratch}/all.txt", "w", encoding="utf-8") as f:
+        f.write("a\nb\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a file of many gigabytes
+    try:
+        logs.read_large_file(spark, f"{scratch}/all.txt").explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

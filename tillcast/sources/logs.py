@@ -95,7 +95,8 @@ def numbered_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     lines = raw.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"), at, F.col("value").alias("line"))
     ranges = lines.groupBy("file", "range").agg(F.count("*").alias("n"), F.min("at").alias("first"))
     before = F.sum("n").over(Window.partitionBy("file").orderBy("range")) - F.col("n")
-    numbered = lines.join(ranges.select("file", "range", "first", before.alias("before")), ["file", "range"])
+    # Sent to every task: a join by range would bring all lines of one together, and share out those of few ranges badly.
+    numbered = lines.join(F.broadcast(ranges.select("file", "range", "first", before.alias("before"))), ["file", "range"])
     return numbered.select("file", (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), "line")
 
 
