@@ -41,3 +41,15 @@ def test_settings_are_chosen_before_held_out_days_count(spark, data_root, scratc
     other = jobs.choose_model_settings(spark, folder, tried, f"{scratch}/b").orderBy("candidate").collect()
     assert [(r.mae_valid, r.chosen) for r in other] == [(r.mae_valid, r.chosen) for r in found]
     assert other[best.candidate - 1].mae_test > 10 * best.mae_test
+
+
+def test_candidates_share_their_training(spark, data_root, scratch, monkeypatch):
+    fit, together = mdl.fit_boosted, []
+    monkeypatch.setattr(mdl, "fit_boosted", lambda *a: together.append(len(a[-1])) or fit(*a))
+    tried = [mdl.BoostParams(rounds=r, max_depth=2, min_instances=m) for r, m in ((1, 5), (2, 50))]
+    jobs.choose_model_settings(spark, os.path.join(data_root, "sf0.001"), tried, scratch)
+    assert together == [2, 1]
+    train = spark.read.parquet(f"{scratch}/train").where(~F.col("is_test"))
+    for i, params in enumerate(tried, 1):
+        alone = mdl.fit_pinball(spark, train, FORECAST_FEATURES, "y", 0.5, params, f"{scratch}/alone_{i}")
+        assert alone.to_json() == mdl.TreeEnsemble.load(spark, f"{scratch}/candidate_{i}").to_json()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +49,9 @@ def choose_model_settings(spark: SparkSession, data_dir: str, candidates=MEDIAN_
     write_table(ser.chronological_split(train, K), f"{out}/train")
     marked = spark.read.parquet(f"{out}/train")
     names = [f"candidate_{i}" for i in range(1, len(candidates) + 1)]
-    with ThreadPoolExecutor(len(names)) as pool:
-        fit = lambda name, params: _median_model(spark, marked.where(~F.col("is_test")), params, f"{out}/{name}")
-        models = dict(zip(names, pool.map(fit, names, candidates)))
+    # Trained together, the candidates share their passes over the rows.
+    fits = [mdl.Fit(0.5, params, f"{out}/{name}") for name, params in zip(names, candidates)]
+    models = dict(zip(names, mdl.fit_boosted(spark, marked.where(~F.col("is_test")), FORECAST_FEATURES, "y", fits)))
     errors = _mean_errors(marked.where("is_test"), models)
     best = min(range(len(names)), key=lambda i: errors[names[i]])
     texts = [json.dumps(asdict(p)) for p in candidates]
