@@ -100,3 +100,14 @@ def test_amounts_and_sums_at_the_edges(spark):
     assert {r["t"]: r["v"] for r in rows.collect()} == texts
     days = spark.createDataFrame([("k", dt.date(2024, 1, 1), 2**62)] * 3 + [("k", dt.date(2024, 1, 2), 5)], "k string, ds date, y long")
     assert sorted(r["y"] for r in ser.daily_totals(days, ["k"]).collect()) == [0, 5]
+
+
+def test_trees_grow_without_labels_and_predictions(spark, scratch, monkeypatch):
+    rows = spark.range(0, 3000, 1, 3).select((F.col("id") % 50).alias("a"), (F.col("id") % 7).alias("b"), (F.col("id") % 50 + F.col("id") % 11).alias("y"))
+    fits = lambda name: [mdl.Fit(q, mdl.BoostParams(rounds=2, max_depth=3), f"{scratch}/{name}{i}") for i, q in enumerate((0.1, None, 0.5))]
+    expected = mdl.fit_boosted(spark, rows, ["a", "b"], "y", fits("all"))
+    grow = mdl._grow_trees
+    monkeypatch.setattr(mdl, "_grow_trees", lambda cur, *a: grow(cur.drop("y", "f"), *a))
+    found = mdl.fit_boosted(spark, rows, ["a", "b"], "y", fits("few"))
+    assert [m.to_json() for m in found] == [m.to_json() for m in expected]
+    assert all(len(m.trees) == 2 and len(m.trees[0]["feature"]) > 1 for m in found)
