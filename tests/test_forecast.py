@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,36 @@ def test_many_tasks_forecast_series_of_different_horizons(spark):
     assert sorted((r.k, r.ds, r.pred_q50) for r in rows) == [(k, dt.date(2024, 2, 1 + i), expected[i]) for k in range(64) for i in range(k % 5 + 1)]
 
 
+@pytest.mark.parametrize("mode", ["previous", "target"])
+def test_calendar_of_many_steps_is_worked_out_together(monkeypatch, mode):
+    class Seen:
+        """Predicts from calendar, position and values, and keeps the features it was given."""
+
+        def __init__(self):
+            self.frames = []
+
+        def predict(self, frame):
+            self.frames.append(frame.copy())
+            return frame["y_lag_3"].to_numpy() + frame["day_of_week"].to_numpy()
+
+    days = [dt.date(2023, 12, 30), dt.date(2024, 2, 27)]
+    state = pd.DataFrame({"sku": ["a", "b"], "last_ds": days, "n": [40, 90], "first_year": [2023, 2022], "horizon": [5, 70], "tail": [np.arange(31.0), np.arange(31.0) ** 2]})
+    calls, work_out = [], fc.calendar_features
+    monkeypatch.setattr(fc, "calendar_features", lambda *args: calls.append(1) or work_out(*args))
+    monkeypatch.setattr(fc, "COMING_ROWS", 40)
+    seen = Seen()
+    found = fc.run_recursion(state, ["sku"], {"pred_q50": seen}, mode)
+    assert len(calls) == 4  # 70 steps, 20 at once
+    assert found["sku"].value_counts().to_dict() == {"a": 5, "b": 70}
+    last = found[found["sku"] == "b"]
+    assert last["ds"].tolist() == [days[1] + dt.timedelta(days=h) for h in range(1, 71)]
+    feature_days = [d - dt.timedelta(days=mode == "previous") for d in last["ds"]]
+    assert [f["day_of_month"].iloc[0] for f in seen.frames] == [d.day for d in feature_days]
+    values = [*(np.arange(31.0) ** 2), *last["pred_q50"]]
+    back = 3 + (mode == "previous")
+    assert last["pred_q50"].tolist() == [values[31 + h - back] + d.weekday() for h, d in enumerate(feature_days)]
+
+
 def test_mean_fed_back_without_median(spark):
     models = {"pred_mean": mdl.ConstantModel(1000.0), "pred_q10": mdl.ColumnModel("y_lag_3")}
     state = fc.forecast_state(history(spark), ["k"], horizon=6)

@@ -4,7 +4,7 @@ Time is sequential, so the parallelism is across series. Each series is
 reduced to one *state* row: its last day, its row count, the year of its
 first day, its horizon and the last 31 values. A ``mapInPandas`` task takes
 a batch of state rows and steps all of them forward together with NumPy:
-build the feature row of the feature day, score every model, append the
+complete the feature row of the feature day, score every model, append the
 median (or the mean when there is no 0.5 model) to the values, repeat. The
 loop never touches history beyond the state, so a step costs O(series) and
 a forecast O(series x horizon), whatever the length of the history.
@@ -30,6 +30,7 @@ TAIL = max(max(FORECAST_LAGS), max(FORECAST_WINDOWS)) + 1
 TWO_PI = 2.0 * math.pi
 PRED_COLS = ["pred_q10", "pred_q50", "pred_q90", "pred_mean"]
 EPOCH = np.datetime64("1970-01-01", "D")
+COMING_ROWS = 50_000  # feature rows, over all series, whose calendar part is worked out together
 
 
 def forecast_state(dense: DataFrame, keys: list[str], horizon=None, end_date=None, fallback: int = 30, min_days: int = TAIL) -> DataFrame:
@@ -136,18 +137,32 @@ def value_features(values: np.ndarray, end: int) -> dict[str, np.ndarray]:
     return out
 
 
-def step_features(last_days, n, first_year, values, end, h, feature_day):
-    """Feature frame for forecast step ``h`` (1-based) of every series in a batch."""
-    target_days = last_days + h
-    if feature_day == "previous":
-        f_days, t, vend = target_days - 1, (n - 1) + (h - 1), end - 1
-    elif feature_day == "target":
-        f_days, t, vend = target_days, (n - 1) + h, end
-    else:
+def coming_features(last_days, n, first_year, first, steps, feature_day) -> np.ndarray:
+    """Features of ``steps`` forecast steps from step ``first`` (1-based) on, by step, series and feature.
+
+    Those that follow from the date and position are filled in; the others need the values before.
+    """
+    if feature_day not in ("previous", "target"):
         raise ValueError("feature_day must be 'previous' or 'target'")
-    feats = calendar_features(f_days, t.astype("float64"), first_year)
-    feats.update(value_features(values, vend))
-    return target_days, pd.DataFrame({c: feats[c] for c in FORECAST_FEATURES})
+    ahead = np.arange(first, first + steps)[:, None] - (feature_day == "previous")
+    days, t = (last_days + ahead).ravel(), (n - 1 + ahead).ravel()
+    known = calendar_features(days, t.astype("float64"), np.tile(first_year, steps))
+    out = np.empty((steps, len(n), len(FORECAST_FEATURES)))
+    for i, c in enumerate(FORECAST_FEATURES):
+        if c in known:
+            out[:, :, i] = known[c].reshape(steps, -1)
+    return out
+
+
+def step_features(last_days, n, first_year, values, end, h, feature_day, coming=None):
+    """Days and feature frame of forecast step ``h`` (1-based) of every series in a batch.
+
+    ``coming`` is the step's part of :func:`coming_features`, if these are at hand.
+    """
+    features = coming_features(last_days, n, first_year, h, 1, feature_day)[0] if coming is None else coming
+    for c, v in value_features(values, end - (feature_day == "previous")).items():
+        features[:, FORECAST_FEATURES.index(c)] = v
+    return last_days + h, pd.DataFrame(features, columns=FORECAST_FEATURES)
 
 
 def run_recursion(state: pd.DataFrame, keys: list[str], models: dict, feature_day: str) -> pd.DataFrame:
@@ -166,20 +181,25 @@ def run_recursion(state: pd.DataFrame, keys: list[str], models: dict, feature_da
     values = np.empty((len(state), TAIL + h_max), dtype="float64")
     values[:, :TAIL] = np.stack([np.asarray(t, dtype="float64") for t in state["tail"]])
     feed = "pred_q50" if "pred_q50" in models else "pred_mean"
-    outs = []
+    at_once = max(COMING_ROWS // len(state), 1)
+    rows, days, found = [], [], {c: [] for c in PRED_COLS}
     for h in range(1, h_max + 1):
         going = np.count_nonzero(horizon >= h)
         end = TAIL + h - 1
-        days, frame = step_features(last_days[:going], n[:going], first_year[:going], values[:going], end, h, feature_day)
+        step = (h - 1) % at_once
+        if step == 0:
+            coming = coming_features(last_days[:going], n[:going], first_year[:going], h, min(at_once, h_max - h + 1), feature_day)
+        ds, frame = step_features(last_days[:going], n[:going], first_year[:going], values[:going], end, h, feature_day, coming[step, :going])
         preds = {name: np.asarray(m.predict(frame), dtype="float64") for name, m in models.items()}
         values[:going, end] = preds[feed]
-        part = state.loc[:going - 1, keys].copy() if keys else pd.DataFrame(index=range(going))
-        part["ds"] = days
+        rows.append(np.arange(going))
+        days.append(ds)
         for c in PRED_COLS:
-            part[c] = preds[c] if c in preds else np.nan
-        outs.append(part)
-    out = pd.concat(outs, ignore_index=True)
-    out["ds"] = pd.to_datetime(out["ds"]).dt.date
+            found[c].append(preds[c] if c in preds else np.full(going, np.nan))
+    out = state[keys].take(np.concatenate(rows)).reset_index(drop=True)
+    out["ds"] = pd.Series(np.concatenate(days).astype("datetime64[s]")).dt.date
+    for c in PRED_COLS:
+        out[c] = np.concatenate(found[c])
     return out
 
 

@@ -114,7 +114,8 @@ class TreeEnsemble:
         return out
 
     def predict(self, frame: pd.DataFrame) -> np.ndarray:
-        x = frame[self.feature_cols].to_numpy(dtype="float64")
+        own = frame if frame.columns.tolist() == self.feature_cols else frame[self.feature_cols]
+        x = own.to_numpy(dtype="float64")
         return self.predict_matrix(np.where(np.isnan(x), MISSING, x))
 
     def to_json(self) -> str:
