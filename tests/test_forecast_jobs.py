@@ -6,8 +6,8 @@ import tempfile
 import pytest
 
 from tillcast.operators import training as trn
+from tillcast.plans import common, incremental_jobs, model_jobs
 from tillcast.plans import forecast_jobs as jobs
-from tillcast.plans import incremental_jobs, model_jobs
 
 START = dt.date(2024, 1, 1)
 A = [(5 * i) % 13 for i in range(40)]
@@ -80,6 +80,21 @@ def test_totals_of_stores_and_of_everything(spark, feed):
     assert len(found) == 10 + 5
 
 
+@pytest.fixture()
+def scans(monkeypatch):
+    """The folders whose log lines were read, one entry for each time."""
+    found, scan = [], common.scanned_lines
+    monkeypatch.setattr(common, "scanned_lines", lambda spark, folder: found.append(folder) or scan(spark, folder))
+    return found
+
+
+def test_levels_share_one_reading_of_the_feed(spark, feed, scratch, scans):
+    jobs.store_sku_coherence(spark, feed, END, out=scratch)
+    assert scans == [feed]
+    for level, keys in (("stores", ["store"]), ("skus", ["store", "sku"])):
+        assert rows(spark.read.parquet(f"{scratch}/{level}/series")) == rows(common.dense(spark, feed, keys))
+
+
 def test_each_request_gets_its_days(spark, feed):
     """Request 3 ends before its series does and gets 30 days; short and unknown series get none."""
     want = [(1, *r) for r in forecast_rows((), A, day(42))] + [(2, *r) for r in forecast_rows((), A)] + [(3, *r) for r in forecast_rows((), B, LAST + dt.timedelta(days=30))]

@@ -69,7 +69,7 @@ def merge_files(spark: SparkSession, store: str, ledger: DataFrame, keys: list[s
         contributions = contributions.unionByName(old.join(paths, "path", "left_anti"))
     touched = add(touched.distinct(), "touched")
     daily = ser.exact_sums(contributions.join(touched, keys, "left_semi"), keys)
-    add(ser.fill_calendar(daily.withColumn("y", ser.whole_amount("y")), keys), "series")
+    add(ser.series_of_sums(daily, keys), "series")
     add(spark.range(0, 1, 1, 1).select(), "merges")
     return touched
 

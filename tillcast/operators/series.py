@@ -188,3 +188,8 @@ def dense_series(records: DataFrame, keys: list[str]) -> DataFrame:
     expands to no row.
     """
     return fill_calendar(daily_totals(records, keys, drop_null_ds=False), keys)
+
+
+def series_of_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """The series of :func:`dense_series` from stored :func:`exact_sums`."""
+    return fill_calendar(sums.withColumn("y", whole_amount("y")), keys)

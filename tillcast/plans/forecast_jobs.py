@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import features as feat
 from tillcast.operators import forecast as fc
+from tillcast.operators import ledger as led
 from tillcast.operators import metrics
 from tillcast.operators import models as mdl
 from tillcast.operators import series as ser
 from tillcast.operators import training as trn
-from tillcast.plans.common import SERIES_KEYS, dense, table
+from tillcast.plans.common import SERIES_KEYS, dense, ledger_rows, table
 from tillcast.session import new_run_dir
 from tillcast.sources.tables import read_csv, write_csv, write_table
 
@@ -115,8 +116,11 @@ def compare_levels(stores: DataFrame, skus: DataFrame) -> DataFrame:
 def store_sku_coherence(spark: SparkSession, data_dir: str, end_date: dt.date = ser.DEFAULT_END_DATE, feature_day: str = "previous", out: str | None = None) -> DataFrame:
     """How far the forecasts of stores and of their products disagree, per store and day."""
     out = out or new_run_dir(spark, "coherence")
-    stores = store_forecast(spark, data_dir, end_date, feature_day, f"{out}/stores")
-    return compare_levels(stores, forecast_job(spark, data_dir, end_date, feature_day, f"{out}/skus"))
+    # The log feed is parsed once; the sums of products add up to those of their store.
+    write_table(ser.exact_sums(led.forecast_records(ledger_rows(spark, data_dir), K), K, drop_null_ds=False), f"{out}/daily_sums")
+    sums = spark.read.parquet(f"{out}/daily_sums").where(F.col("ds").isNotNull())
+    stores = forecast_series(spark, ser.series_of_sums(ser.exact_sums(sums, ["store"]), ["store"]), ["store"], f"{out}/stores", end_date, feature_day)
+    return compare_levels(stores, forecast_series(spark, ser.series_of_sums(sums, K), K, f"{out}/skus", end_date, feature_day))
 
 
 def forecast_for_requests(spark: SparkSession, data_dir: str, feature_day: str = "previous", out: str | None = None) -> DataFrame:
