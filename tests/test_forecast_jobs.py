@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from tillcast.operators import models as mdl
 from tillcast.operators import training as trn
 from tillcast.plans import common, incremental_jobs, model_jobs
 from tillcast.plans import forecast_jobs as jobs
@@ -95,6 +96,13 @@ def test_levels_share_one_reading_of_the_feed(spark, feed, scratch, scans):
         assert rows(spark.read.parquet(f"{scratch}/{level}/series")) == rows(common.dense(spark, feed, keys))
 
 
+def test_spikes_and_features_share_one_reading_of_the_feed(spark, feed, scans, monkeypatch):
+    monkeypatch.setattr(mdl, "fit_squared", lambda *args, **options: mdl.ColumnModel("y_lag_7"))
+    found = model_jobs.spike_adjusted_training(spark, feed).collect()
+    assert scans == [feed]
+    assert [(r.variant, r.n_train, r.n_test) for r in found] == [("raw", 20, 5), ("spike_adjusted", 20, 5)]
+
+
 def test_each_request_gets_its_days(spark, feed):
     """Request 3 ends before its series does and gets 30 days; short and unknown series get none."""
     want = [(1, *r) for r in forecast_rows((), A, day(42))] + [(2, *r) for r in forecast_rows((), A)] + [(3, *r) for r in forecast_rows((), B, LAST + dt.timedelta(days=30))]

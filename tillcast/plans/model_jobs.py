@@ -18,9 +18,9 @@ from tillcast.sources.tables import write_table
 K = SERIES_KEYS
 
 
-def split_features(spark: SparkSession, data_dir: str, out: str, test_size: float = 0.2) -> DataFrame:
-    """Forecast features with the last fifth of each series marked, written once and read back."""
-    f = ser.chronological_split(feat.forecast_features(dense(spark, data_dir), K), K, test_size)
+def split_features(spark: SparkSession, series: DataFrame, out: str, test_size: float = 0.2) -> DataFrame:
+    """Forecast features of dense series with the last fifth of each series marked, written once and read back."""
+    f = ser.chronological_split(feat.forecast_features(series, K), K, test_size)
     write_table(f, f"{out}/features")
     return spark.read.parquet(f"{out}/features")
 
@@ -30,7 +30,7 @@ def quantile_model_training(
 ) -> DataFrame:
     """Pinball models for 0.1, 0.5 and 0.9 trained on every series' first four fifths; test-row calibration."""
     out = out or new_run_dir(spark, "quantile_models")
-    f = split_features(spark, data_dir, out)
+    f = split_features(spark, dense(spark, data_dir), out)
     train = f.where(~F.col("is_test"))
     models = trn.train_forecast_models(spark, train, f"{out}/models", quantile_params=params, with_mean=False)
     scored = mdl.score(f.where(F.col("is_test")), models, keep=["y"])
@@ -42,7 +42,7 @@ def mean_model_training(
 ) -> DataFrame:
     """Squared-loss mean model on the forecast features; test RMSE against the train mean."""
     out = out or new_run_dir(spark, "mean_model")
-    f = split_features(spark, data_dir, out)
+    f = split_features(spark, dense(spark, data_dir), out)
     train = f.where(~F.col("is_test"))
     model = mdl.fit_squared(spark, train, feat.FORECAST_FEATURES, "y", params, f"{out}/pred_mean")
     scored = mdl.score(f.where(F.col("is_test")), {"pred_mean": model}, keep=["y"])
@@ -72,8 +72,10 @@ def spike_adjusted_training(
     training rows, replaced labels, test rows, test RMSE and MAE.
     """
     out = out or new_run_dir(spark, "spike_adjusted")
-    f = split_features(spark, data_dir, out)
-    spikes = win.flag_spikes(dense(spark, data_dir), K, n, z).where(F.col("is_spike")).select(*K, "ds", "mean_prev")
+    write_table(dense(spark, data_dir), f"{out}/series")
+    series = spark.read.parquet(f"{out}/series")
+    f = split_features(spark, series, out)
+    spikes = win.flag_spikes(series, K, n, z).where(F.col("is_spike")).select(*K, "ds", "mean_prev")
     adjusted = F.when(F.col("mean_prev").isNotNull() & ~F.col("is_test"), F.col("mean_prev")).otherwise(
         F.col("y").cast("double")
     )

@@ -13,7 +13,7 @@ from tillcast.operators import series as ser
 from tillcast.operators import training as trn
 from tillcast.operators.features import FORECAST_FEATURES
 from tillcast.operators.importance import shuffled_errors
-from tillcast.plans.common import SERIES_KEYS
+from tillcast.plans.common import SERIES_KEYS, dense
 from tillcast.plans.model_jobs import split_features
 from tillcast.session import new_run_dir
 from tillcast.sources.tables import write_table
@@ -44,7 +44,7 @@ def choose_model_settings(spark: SparkSession, data_dir: str, candidates=MEDIAN_
     Writes below ``out``: ``chosen``, that model with its feature order, and ``settings``, as JSON.
     """
     out = out or new_run_dir(spark, "model_settings")
-    features = split_features(spark, data_dir, out)
+    features = split_features(spark, dense(spark, data_dir), out)
     train = features.where(~F.col("is_test"))
     write_table(ser.chronological_split(train, K), f"{out}/train")
     marked = spark.read.parquet(f"{out}/train")
@@ -65,6 +65,6 @@ def choose_model_settings(spark: SparkSession, data_dir: str, candidates=MEDIAN_
 def feature_importance(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """How much the median model's error on held-out days rises without the information of each feature."""
     out = out or new_run_dir(spark, "feature_importance")
-    features = split_features(spark, data_dir, out)
+    features = split_features(spark, dense(spark, data_dir), out)
     model = trn.train_forecast_models(spark, features.where(~F.col("is_test")), f"{out}/models", quantiles=(0.5,), with_mean=False)["pred_q50"]
     return shuffled_errors(features.where("is_test"), K, model, FORECAST_FEATURES, f"{out}/shuffled")
